@@ -34,7 +34,7 @@ def database_location(spark: SparkSession, database: str) -> str:
 
 def table_location(spark: SparkSession, table: str) -> str | None:
     db, name = _split(table)
-    if not spark.catalog.tableExists(name, db):
+    if not spark.catalog.tableExists(f"{db}.{name}"):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{name}`").collect()
     for r in rows:
