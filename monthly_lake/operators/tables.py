@@ -121,3 +121,78 @@ def key_range_read(spark: SparkSession, table: str, key: str, lo: str, hi: str)
     """Rows with ``lo <= key <= hi``; the bounds reach the Parquet reader, which skips files and row groups
     whose key statistics lie outside the range (effective because files are clustered by ``key``)."""
     return spark.table(table).where((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
+
+
+# Folder and catalog name of a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_spec(partition_by: Sequence[str], values: Sequence) -> str:
+    parts = []
+    for c, v in zip(partition_by, values):
+        if v is None:
+            v = NULL_PARTITION
+        parts.append(f"`{c}` = '{str(v).replace(chr(39), chr(39) * 2)}'")
+    return ", ".join(parts)
+
+
+def replace_rows_by_file(
+    spark: SparkSession,
+    table: str,
+    new_rows: DataFrame,
+    files: DataFrame,
+    file_col: str = "nome_arquivo",
+    partition_by: Sequence[str] = ("ano", "mes"),
+    cluster_by: str | None = "cpf",
+    max_partitions: int = 100_000,
+) -> DataFrame:
+    """Replace every row of ``table`` that came from one of ``files`` by ``new_rows``; other rows stay.
+
+    Only the table partitions holding old rows of those files, or receiving new rows, are rewritten: their
+    new content (untouched rows plus new rows) is written to a fresh version folder, and then each affected
+    partition's catalog entry is pointed at its new folder (or dropped when it became empty). Readers see a
+    partition's old or new content, never a mix; applying the same batch again changes nothing.
+    """
+    from monthly_lake.session import broadcast_if_small
+
+    db, name = _split(table)
+    current = spark.table(f"`{db}`.`{name}`")
+    files = files.select(file_col).distinct()
+    new_rows = new_rows.select(*current.columns)
+    touched = (
+        current.join(files, file_col, "left_semi").select(*partition_by)
+        .unionByName(new_rows.select(*partition_by))
+        .distinct()
+    )
+    touched = broadcast_if_small(touched, max_partitions).checkpoint(eager=True)
+    kept = current.join(touched, list(partition_by), "left_semi").join(files, file_col, "left_anti")
+    content = kept.unionByName(new_rows)
+    root = f"{database_location(spark, db)}/{name}"
+    version = f"{root}/_v{uuid.uuid4().hex}"
+    out = cluster_within_partitions(content, partition_by, cluster_by) if cluster_by else content
+    out.write.format("parquet").partitionBy(*partition_by).mode("errorifexists").save(version)
+    folders = {}
+    if _exists(spark, version):
+        found = spark.read.schema(out.schema).parquet(version).select(
+            *partition_by, F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]+$", 1).alias("_dir")
+        )
+        folders = {tuple(r[:-1]): r[-1] for r in found.distinct().collect()}
+    for values in (tuple(r) for r in touched.collect()):
+        spec = _partition_spec(partition_by, values)
+        if values in folders:
+            folder = folders[values]
+            spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS PARTITION ({spec})")
+            spark.sql(f"ALTER TABLE `{db}`.`{name}` PARTITION ({spec}) SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE `{db}`.`{name}` DROP IF EXISTS PARTITION ({spec})")
+    spark.catalog.refreshTable(f"{db}.{name}")
+    return spark.table(f"`{db}`.`{name}`")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(
+        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath)
+    )

@@ -87,9 +87,19 @@ def load_payroll(
 
 
 def saved_table_statistics(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """table_statistics of the three saved tables, combined."""
-    parts = [table_statistics(spark.table(f"{database}.{s.table}"), s.table) for s in SPECS]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """table_statistics of the three saved tables, combined; a table not created yet gives no rows."""
+    parts = [
+        table_statistics(spark.table(f"{database}.{s.table}"), s.table)
+        for s in SPECS
+        if spark.catalog.tableExists(f"{database}.{s.table}")
+    ]
+    if not parts:
+        schema = "table_name string, ano string, mes string, num_linhas bigint, total_rows bigint, total_cols int"
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def describe_payroll_table(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -39,6 +39,15 @@ def csv_glob_scan(
     return reader.options(**options).csv(family_glob(root, suffix))
 
 
+def has_landed_files(spark: SparkSession, root: str, suffix: str) -> bool:
+    """Whether the family glob matches any file (a metadata listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(family_glob(root, suffix))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def csv_infer_scan(
     spark: SparkSession, root: str, suffix: str, multiline: bool = False, **options: str
 ) -> DataFrame:
