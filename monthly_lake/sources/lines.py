@@ -59,6 +59,8 @@ def current_lines(lines: DataFrame, releases: DataFrame, distinct: bool = True)
     data_cols = [c for c in lines.columns if c not in LINEAGE]
     joined = lines.join(current_releases(releases), "release_id")
     if distinct:
+        # Duplicates are found by hashing whole rows, which spreads any hot person or NULL id evenly; a
+        # shuffle keyed by person would put all of one hot key's rows into one task.
         return joined.select("period", *data_cols).dropDuplicates()
     return joined.select("period", *lines.columns)
 
