@@ -165,7 +165,8 @@ def replace_rows_by_file(
         .distinct()
     )
     touched = broadcast_if_small(touched, max_partitions).checkpoint(eager=True)
-    kept = current.join(touched, list(partition_by), "left_semi").join(files, file_col, "left_anti")
+    same_partition = [current[c].eqNullSafe(touched[c]) for c in partition_by]
+    kept = current.join(touched, same_partition, "left_semi").join(files, file_col, "left_anti")
     content = kept.unionByName(new_rows)
     root = f"{database_location(spark, db)}/{name}"
     version = f"{root}/_v{uuid.uuid4().hex}"

@@ -139,7 +139,8 @@ def test_replace_rows_by_file_is_idempotent(spark, scratch):
     db = f"t_{uuid.uuid4().hex[:8]}"
     schema = "cpf string, nome_arquivo string, ano string, mes string"
     base = spark.createDataFrame(
-        [("1", "a.csv", "2023", "01"), ("2", "b.csv", "2023", "01"), ("3", "a.csv", None, "02"), ("4", "c.csv", "2023", "03")], schema
+        [("1", "a.csv", "2023", "01"), ("2", "b.csv", "2023", "01"), ("3", "a.csv", None, "02"), ("4", "c.csv", "2023", "03"),
+         ("5", "d.csv", None, "02")], schema
     )
     write_partitioned_table(base, f"{db}.m", cluster_by="cpf", location=os.path.join(scratch, "wh"))
     new = spark.createDataFrame([("9", "a.csv", "2023", "05")], schema)
@@ -147,7 +148,7 @@ def test_replace_rows_by_file_is_idempotent(spark, scratch):
     for _ in range(2):
         out = replace_rows_by_file(spark, f"{db}.m", new, files)
         assert sorted(tuple(r) for r in out.collect()) == [
-            ("2", "b.csv", "2023", "01"), ("4", "c.csv", "2023", "03"), ("9", "a.csv", "2023", "05")
+            ("2", "b.csv", "2023", "01"), ("4", "c.csv", "2023", "03"), ("5", "d.csv", None, "02"), ("9", "a.csv", "2023", "05")
         ]
 
 
