@@ -168,6 +168,24 @@ def replace_rows_by_file(
     same_partition = [current[c].eqNullSafe(touched[c]) for c in partition_by]
     kept = current.join(touched, same_partition, "left_semi").join(files, file_col, "left_anti")
     content = kept.unionByName(new_rows)
+    return overwrite_partitions(spark, table, content, touched, partition_by, cluster_by)
+
+
+def overwrite_partitions(
+    spark: SparkSession,
+    table: str,
+    content: DataFrame,
+    partitions: DataFrame,
+    partition_by: Sequence[str] = ("ano", "mes"),
+    cluster_by: str | None = None,
+) -> DataFrame:
+    """Make ``content`` the whole content of the listed ``partitions`` of ``table``; others stay as they are.
+
+    The content is written to a fresh version folder; then each listed partition is pointed at its new
+    folder, added when new, or dropped when the content has no row for it. ``partitions`` is a small
+    DataFrame of partition values (one row per partition).
+    """
+    db, name = _split(table)
     root = f"{database_location(spark, db)}/{name}"
     version = f"{root}/_v{uuid.uuid4().hex}"
     out = cluster_within_partitions(content, partition_by, cluster_by) if cluster_by else content
@@ -178,12 +196,11 @@ def replace_rows_by_file(
             *partition_by, F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]+$", 1).alias("_dir")
         )
         folders = {tuple(r[:-1]): r[-1] for r in found.distinct().collect()}
-    for values in (tuple(r) for r in touched.collect()):
+    for values in (tuple(r) for r in partitions.select(*partition_by).distinct().collect()):
         spec = _partition_spec(partition_by, values)
         if values in folders:
-            folder = folders[values]
             spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS PARTITION ({spec})")
-            spark.sql(f"ALTER TABLE `{db}`.`{name}` PARTITION ({spec}) SET LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE `{db}`.`{name}` PARTITION ({spec}) SET LOCATION '{folders[values]}'")
         else:
             spark.sql(f"ALTER TABLE `{db}`.`{name}` DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.refreshTable(f"{db}.{name}")

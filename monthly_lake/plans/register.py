@@ -349,3 +349,85 @@ def digits_of_ids(spark: SparkSession, source: str) -> DataFrame:
 DIGITS_OF_IDS_SQL = f"""WITH v AS (SELECT cpf AS value FROM register_lines WHERE cpf IS NOT NULL
            UNION SELECT matricula FROM register_lines WHERE matricula IS NOT NULL)
 SELECT value, {digits_sql('value')} AS digits FROM v"""
+
+
+# ---------------------------------------------------------------- link history, month by month
+
+
+def _link_match(left: DataFrame, right: DataFrame) -> list:
+    return [left[c].eqNullSafe(right[c]) for c in LINK]
+
+
+def update_link_history(history: DataFrame, month_rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply one new month of register rows (later than every month in ``history``) to a link history.
+
+    Returns (versions closed by this month, every open version after it, links to remove because they hold
+    two attribute sets in the new month). Closed versions of earlier months are never touched, except for
+    removed links. Applying months one by one gives the same history as ``link_versions`` over all months.
+    """
+    sets = month_rows.select("period", *LINK, *TRACKED).distinct()
+    counts = sets.groupBy(*LINK).agg(F.count(F.lit(1)).alias("_n"))
+    purge = counts.where("_n > 1").select(*LINK)
+    states = sets.join(counts.where("_n = 1").select(*LINK), [sets[c].eqNullSafe(counts[c]) for c in LINK], "left_semi")
+    open_ = history.where(F.col("is_current")).alias("o")
+    new = states.alias("n")
+    both = open_.join(new, _link_match(open_, new), "full")
+    same = F.lit(True)
+    for c in TRACKED:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    has_old, has_new = F.col("o.valid_from").isNotNull(), F.col("n.period").isNotNull()
+    link_cols = [F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c) for c in LINK]
+    closed = both.where(has_old & has_new & ~same).select(
+        *[F.col(f"o.{c}").alias(c) for c in LINK], *[F.col(f"o.{c}").alias(c) for c in TRACKED],
+        F.col("o.valid_from"), F.col("o.valid_to"), F.lit(False).alias("is_current"),
+    )
+    kept_open = both.where(has_old & ~has_new).select(
+        *[F.col(f"o.{c}").alias(c) for c in LINK], *[F.col(f"o.{c}").alias(c) for c in TRACKED],
+        F.col("o.valid_from"), F.col("o.valid_to"), F.lit(True).alias("is_current"),
+    )
+    extended = both.where(has_old & has_new & same).select(
+        *link_cols, *[F.col(f"o.{c}").alias(c) for c in TRACKED],
+        F.col("o.valid_from"), F.col("n.period").alias("valid_to"), F.lit(True).alias("is_current"),
+    )
+    opened = both.where(has_new & (~has_old | ~same)).select(
+        *link_cols, *[F.col(f"n.{c}").alias(c) for c in TRACKED],
+        F.col("n.period").alias("valid_from"), F.col("n.period").alias("valid_to"), F.lit(True).alias("is_current"),
+    )
+    open_all = kept_open.unionByName(extended).unionByName(opened)
+
+    def without_purged(df: DataFrame) -> DataFrame:
+        return df.join(purge, _link_match(df, purge), "left_anti")
+
+    return without_purged(closed), without_purged(open_all), purge
+
+
+def empty_link_history(spark: SparkSession) -> DataFrame:
+    cols = ", ".join(f"{c} string" for c in (*LINK, *TRACKED, "valid_from", "valid_to"))
+    return spark.createDataFrame([], f"{cols}, is_current boolean")
+
+
+def save_link_history_month(spark: SparkSession, table: str, month_rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Apply one month to the stored history ``table``, partitioned by ``state`` ('closed' / 'open').
+
+    Newly closed versions are appended to the closed partition (earlier files untouched); the open partition,
+    one row per link, is rewritten. Only a link that becomes ambiguous forces a rewrite of closed versions.
+    """
+    from monthly_lake.operators.tables import overwrite_partitions, write_partitioned_table
+
+    state = F.when(F.col("is_current"), "open").otherwise("closed").alias("state")
+    if not spark.catalog.tableExists(table):
+        closed, open_all, _ = update_link_history(empty_link_history(spark), month_rows)
+        both = closed.unionByName(open_all)
+        return write_partitioned_table(both.select("*", state), table, ("state",), location=location)
+    stored = spark.table(table).drop("state")
+    closed, open_all, purge = update_link_history(stored, month_rows)
+    closed, open_all = closed.checkpoint(eager=True), open_all.checkpoint(eager=True)
+    if purge.limit(1).count():
+        old_closed = stored.where(~F.col("is_current"))
+        old_closed = old_closed.join(purge, _link_match(old_closed, purge), "left_anti")
+        closed = old_closed.unionByName(closed).checkpoint(eager=True)
+        overwrite_partitions(spark, table, closed.select("*", state), spark.createDataFrame([("closed",)], "state string"), ("state",))
+    elif closed.limit(1).count():
+        closed.select("*", state).write.insertInto(table)
+    parts = spark.createDataFrame([("open",)], "state string")
+    return overwrite_partitions(spark, table, open_all.select("*", state), parts, ("state",))
