@@ -14,7 +14,8 @@ from pyspark.sql.window import Window
 
 from monthly_lake.plans.current import current_payroll, current_register
 from monthly_lake.plans.sqlparts import CURRENT_PAYROLL_CTE
-from monthly_lake.sources.lines import LineStore
+from monthly_lake.session import broadcast_if_small
+from monthly_lake.sources.lines import LINEAGE, MAX_RELEASES, LineStore, real_releases
 from monthly_lake.specs import CURRENCIES, MEASURES, MONEY_COLUMNS
 
 GROSS = "remuneracao_basica_bruta_brl"
@@ -370,3 +371,61 @@ UNPIVOT_PAYROLL_MEASURES_SQL = (
         for c in CURRENCIES
     )
 )
+
+
+# ---------------------------------------------------------------- republication differences
+
+
+def consecutive_revisions(releases: DataFrame) -> DataFrame:
+    """(period, from_release_id, to_release_id) for each real archive and the next real revision of its month."""
+    w = Window.partitionBy("period").orderBy("revision", "published_at")
+    pairs = (
+        real_releases(releases)
+        .select("period", F.col("release_id").alias("from_release_id"), F.lead("release_id").over(w).alias("to_release_id"))
+        .where(F.col("to_release_id").isNotNull())
+    )
+    return broadcast_if_small(pairs, MAX_RELEASES)
+
+
+def revision_diff(spark: SparkSession, source: str) -> DataFrame:
+    """Persons added, removed or with changed payroll lines between consecutive publications of a month.
+
+    A person's lines in a publication are its set of distinct lines (lineage ignored). Lines are compared
+    whole with set difference (NULLs equal), so no fingerprint can hide a change.
+    """
+    store = LineStore(spark, source)
+    pay = store.payroll.where(F.col("id_servidor_portal").isNotNull())
+    data_cols = [c for c in pay.columns if c not in LINEAGE]
+    pairs = consecutive_revisions(store.releases)
+    keys = ["period", "from_release_id", "to_release_id"]
+    earlier = pay.join(pairs, pay.release_id == pairs.from_release_id).select(*keys, *data_cols).distinct()
+    later = pay.join(pairs, pay.release_id == pairs.to_release_id).select(*keys, *data_cols).distinct()
+    person = [*keys, "id_servidor_portal"]
+    differing = earlier.subtract(later).unionByName(later.subtract(earlier)).select(*person).distinct()
+    in_earlier = earlier.select(*person).distinct().withColumn("_e", F.lit(True))
+    in_later = later.select(*person).distinct().withColumn("_l", F.lit(True))
+    tagged = differing.join(in_earlier, person, "left").join(in_later, person, "left")
+    change = F.when(F.col("_e").isNull(), "added").when(F.col("_l").isNull(), "removed").otherwise("changed")
+    return tagged.select(*keys, "id_servidor_portal", change.alias("change"))
+
+
+_PAYROLL_DATA = "ano, mes, id_servidor_portal, cpf, nome, " + ", ".join(MONEY_COLUMNS)
+
+REVISION_DIFF_SQL = f"""WITH pairs AS (
+  SELECT * FROM (
+    SELECT period, release_id AS from_release_id,
+           lead(release_id) OVER (PARTITION BY period ORDER BY revision, published_at) AS to_release_id
+    FROM releases WHERE http_status = 200 AND content_type = 'application/zip'
+  ) WHERE to_release_id IS NOT NULL
+),
+e AS (SELECT DISTINCT period, from_release_id, to_release_id, {_PAYROLL_DATA}
+      FROM payroll_lines p JOIN pairs ON p.release_id = pairs.from_release_id WHERE id_servidor_portal IS NOT NULL),
+l AS (SELECT DISTINCT period, from_release_id, to_release_id, {_PAYROLL_DATA}
+      FROM payroll_lines p JOIN pairs ON p.release_id = pairs.to_release_id WHERE id_servidor_portal IS NOT NULL),
+d AS (SELECT DISTINCT period, from_release_id, to_release_id, id_servidor_portal
+      FROM ((SELECT * FROM e EXCEPT SELECT * FROM l) UNION ALL (SELECT * FROM l EXCEPT SELECT * FROM e)))
+SELECT d.period, d.from_release_id, d.to_release_id, d.id_servidor_portal,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM e WHERE e.to_release_id = d.to_release_id AND e.id_servidor_portal = d.id_servidor_portal) THEN 'added'
+            WHEN NOT EXISTS (SELECT 1 FROM l WHERE l.to_release_id = d.to_release_id AND l.id_servidor_portal = d.id_servidor_portal) THEN 'removed'
+            ELSE 'changed' END AS change
+FROM d"""
