@@ -291,6 +291,16 @@ def register_link_history(spark: SparkSession, source: str) -> DataFrame:
     return link_versions(link_states(current_register(LineStore(spark, source))))
 
 
+def store_link_history(spark: SparkSession, source: str, table: str, location: str | None = None) -> DataFrame:
+    """Save the link history as ``table``, keyed by link and valid_from and partitioned by ``state``
+    ('closed' / 'open'), the layout that ``save_link_history_month`` then extends month by month."""
+    from monthly_lake.operators.tables import write_partitioned_table
+
+    history = register_link_history(spark, source)
+    state = F.when(F.col("is_current"), "open").otherwise("closed").alias("state")
+    return write_partitioned_table(history.select("*", state), table, ("state",), location=location)
+
+
 REGISTER_LINK_HISTORY_SQL = f"""WITH {CURRENT_REGISTER_CTE},
 sets AS (SELECT DISTINCT period, id_servidor_portal, matricula, codigo_org_lotacao, codigo_uorg_lotacao,
                 situacao_vinculo, jornada_de_trabalho FROM cur_reg),
