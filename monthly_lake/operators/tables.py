@@ -164,7 +164,10 @@ def replace_rows_by_file(
         .unionByName(new_rows.select(*partition_by))
         .distinct()
     )
-    touched = broadcast_if_small(touched, max_partitions).checkpoint(eager=True)
+    touched_rows = touched.limit(max_partitions + 1).collect()
+    if len(touched_rows) > max_partitions:
+        raise ValueError(f"a merge touching more than {max_partitions} partitions should be a full rewrite")
+    touched = F.broadcast(spark.createDataFrame(touched_rows, touched.schema))
     same_partition = [current[c].eqNullSafe(touched[c]) for c in partition_by]
     kept = current.join(touched, same_partition, "left_semi").join(files, file_col, "left_anti")
     content = kept.unionByName(new_rows)
@@ -190,13 +193,9 @@ def overwrite_partitions(
     version = f"{root}/_v{uuid.uuid4().hex}"
     out = cluster_within_partitions(content, partition_by, cluster_by) if cluster_by else content
     out.write.format("parquet").partitionBy(*partition_by).mode("errorifexists").save(version)
-    folders = {}
-    if _exists(spark, version):
-        found = spark.read.schema(out.schema).parquet(version).select(
-            *partition_by, F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]+$", 1).alias("_dir")
-        )
-        folders = {tuple(r[:-1]): r[-1] for r in found.distinct().collect()}
-    for values in (tuple(r) for r in partitions.select(*partition_by).distinct().collect()):
+    folders = _partition_folders(spark, version, partition_by)
+    for row in partitions.select(*partition_by).distinct().collect():
+        values = tuple(None if v is None else str(v) for v in row)
         spec = _partition_spec(partition_by, values)
         if values in folders:
             spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS PARTITION ({spec})")
@@ -207,10 +206,29 @@ def overwrite_partitions(
     return spark.table(f"`{db}`.`{name}`")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _partition_folders(spark: SparkSession, root: str, partition_by: Sequence[str]) -> dict[tuple, str]:
+    """Partition values -> folder of every data-holding partition folder under ``root`` (a listing only)."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(
-        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath)
-    )
+    utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    pattern = jvm.org.apache.hadoop.fs.Path(root + "/" + "/".join("*" for _ in partition_by))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    folders = {}
+    for status in found:
+        if not status.isDirectory():
+            continue
+        path = status.getPath()
+        names, cur = [], path
+        for _ in partition_by:
+            names.append(cur.getName())
+            cur = cur.getParent()
+        values = []
+        for c, name in zip(partition_by, reversed(names)):
+            key, _, raw = name.partition("=")
+            if utils.unescapePathName(key) != c:
+                break
+            value = utils.unescapePathName(raw)
+            values.append(None if value == NULL_PARTITION else value)
+        else:
+            folders[tuple(values)] = path.toString()
+    return folders
