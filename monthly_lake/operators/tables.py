@@ -153,8 +153,6 @@ def replace_rows_by_file(
     partition's catalog entry is pointed at its new folder (or dropped when it became empty). Readers see a
     partition's old or new content, never a mix; applying the same batch again changes nothing.
     """
-    from monthly_lake.session import broadcast_if_small
-
     db, name = _split(table)
     current = spark.table(f"`{db}`.`{name}`")
     files = files.select(file_col).distinct()

@@ -14,12 +14,8 @@ from monthly_lake.functions.dates import parse_br_date
 from monthly_lake.functions.text import digits_only
 from monthly_lake.plans.current import current_register
 from monthly_lake.plans.sqlparts import CURRENT_REGISTER_CTE, REGISTER_COLUMNS, digits_sql
-from monthly_lake.session import broadcast_if_small
 from monthly_lake.sources.lines import LineStore
 
-# One row per month; generous bound for the broadcast check.
-MAX_PERIODS = 100_000
-
 DATE_COLUMNS = (
     "data_aposentadoria",
     "data_ingresso_cargofuncao",
@@ -32,17 +28,19 @@ DATE_COLUMNS = (
 def period_index(persons: DataFrame) -> DataFrame:
     """(period, prev_period, next_period, idx) over the distinct periods of ``persons``.
 
-    The window runs over the distinct periods only (one row per month), never over the lines.
+    The window runs over the distinct periods only (one row per month), never over the lines. The result
+    is derived from the whole register, so its size is checked at run time by adaptive execution, which
+    broadcasts it when the measured shuffle output is small and keeps a sort-merge join otherwise; counting
+    it up front would scan the register an extra time.
     """
     periods = persons.select("period").distinct().coalesce(1)
     w = Window.orderBy("period")
-    idx = periods.select(
+    return periods.select(
         "period",
         F.lag("period").over(w).alias("prev_period"),
         F.lead("period").over(w).alias("next_period"),
         F.row_number().over(w).alias("idx"),
     )
-    return broadcast_if_small(idx, MAX_PERIODS)
 
 
 def register_persons(store: LineStore) -> DataFrame:
