@@ -60,11 +60,20 @@ def scan_family(spark: SparkSession, root: str, spec: DatasetSpec, infer_schema:
     return scan(spark, root, spec.suffix, multiline=spec.multiline)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def list_landed_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """Paths (``path``, a URI) of every file at any depth under ``root`` whose name matches ``pattern``.
 
-    Uses the binary-file source with only the path selected, so file contents are never read.
+    Uses the binary-file source with only the path selected, so file contents are never read. A landing
+    root that does not exist yet has no files.
     """
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], "path string")
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

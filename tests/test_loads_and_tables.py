@@ -159,3 +159,17 @@ def test_land_text_entries_replace_and_report(spark, scratch):
     with open(os.path.join(scratch, "2023/01/x.txt"), encoding="utf-8") as f:
         assert f.read() == "olá\n"
     assert not [n for n in os.listdir(os.path.join(scratch, "2023/01")) if n.startswith(".")]
+
+
+def test_refresh_stops_a_family_with_a_wrong_header(spark, scratch):
+    import datetime as dt
+
+    from monthly_lake.plans.ingest import header_check, periodic_refresh
+
+    assert header_check(spark, os.path.join(scratch, "missing")).count() == 0
+    _write(os.path.join(scratch, "2023/01/202301_Observacoes.csv"), "MES;ANO;Id_SERVIDOR_PORTAL;NOME;CPF;OBSERVACAO\n01;2023;1;A;x;y\n")
+    checked = [tuple(r) for r in header_check(spark, scratch).collect()]
+    assert checked == [("2023/01/202301_Observacoes.csv", "remarks", 6, False)]
+    with pytest.raises(ValueError, match="remarks files with a wrong header"):
+        periodic_refresh(spark, dt.date(2023, 3, 15), scratch, f"t_{uuid.uuid4().hex[:8]}", "file:///nonexistent/{period}",
+                         location=os.path.join(scratch, "wh"))
