@@ -7,6 +7,7 @@ a month with reordered columns fails the scan instead of silently misaligning.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,15 +86,14 @@ def list_landed_files(spark: SparkSession, root: str, pattern: str) -> DataFrame
 
 def first_lines(files: DataFrame, path_col: str = "path") -> DataFrame:
     """The first line of each listed file, read by streaming only up to the first line break."""
-    import pandas as pd
 
     def read(batches):
-        import pyarrow.fs as pafs
+        from monthly_lake.sources.landing import _filesystem
 
         for pdf in batches:
             out = []
             for uri in pdf[path_col]:
-                fs, path = pafs.FileSystem.from_uri(uri)
+                fs, path = _filesystem(uri)
                 with fs.open_input_stream(path) as s:
                     buf = b""
                     while b"\n" not in buf:

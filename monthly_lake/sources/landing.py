@@ -37,13 +37,21 @@ def header_line(raw_header: Sequence[str]) -> str:
     return ";".join(raw_header)
 
 
+# Hadoop object-store schemes and the pyarrow scheme that reaches the same store.
+HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3", "gs": "gs", "hdfs": "hdfs", "abfs": "abfs", "abfss": "abfs"}
+
+
 def _filesystem(root: str):
+    """The pyarrow file system and base path of a landing root given as a path or a Hadoop-style URI."""
     import pyarrow.fs as pafs
 
-    if "://" in root and not root.startswith("file://"):
-        fs, base = pafs.FileSystem.from_uri(root)
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), root.removeprefix("file://").removeprefix("file:").rstrip("/")
+    if "://" in root:
+        scheme, rest = root.split("://", 1)
+        fs, base = pafs.FileSystem.from_uri(f"{HADOOP_SCHEMES.get(scheme, scheme)}://{rest}")
         return fs, base.rstrip("/")
-    return pafs.LocalFileSystem(), root.removeprefix("file://").rstrip("/")
+    return pafs.LocalFileSystem(), root.rstrip("/")
 
 
 def _temp_name(path: str) -> str:
