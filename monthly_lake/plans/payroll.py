@@ -64,13 +64,24 @@ def payroll_with_organ(store: LineStore) -> DataFrame:
 
 
 def payroll_by_organ(spark: SparkSession, source: str) -> DataFrame:
-    """Gross and net pay per month and organ (codigo_org_lotacao), joining payroll to the register."""
-    lines = payroll_with_organ(LineStore(spark, source))
-    return lines.groupBy("period", "codigo_org_lotacao").agg(
-        F.countDistinct("id_servidor_portal").alias("n_persons"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(GROSS).alias("gross_brl"),
-        F.sum(NET).alias("net_brl"),
+    """Gross and net pay per month and organ (codigo_org_lotacao), joining payroll to the register.
+
+    All lines of a (month, person) belong to the same organs, so lines are first reduced to one row per
+    (month, person) with their count and sums; the join to the register then carries persons, not lines,
+    and persons are counted without a distinct aggregation. Lines without a person id stay one row that
+    joins no organ and counts no person.
+    """
+    store = LineStore(spark, source)
+    per_person = current_payroll(store).groupBy("period", "id_servidor_portal").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(GROSS).alias("_gross"), F.sum(NET).alias("_net")
+    )
+    organs = current_register(store).select("period", "id_servidor_portal", "codigo_org_lotacao").distinct()
+    joined = per_person.join(organs, ["period", "id_servidor_portal"], "left")
+    return joined.groupBy("period", "codigo_org_lotacao").agg(
+        F.count("id_servidor_portal").alias("n_persons"),
+        F.sum("_lines").alias("n_lines"),
+        F.sum("_gross").cast(DecimalType(25, 2)).alias("gross_brl"),
+        F.sum("_net").cast(DecimalType(25, 2)).alias("net_brl"),
     )
 
 
