@@ -63,6 +63,7 @@ def test_digits_only(spark):
 
 
 def test_text_folding_and_names(spark):
+    # Made-up remark text and name.
     df = spark.createDataFrame([("Decisão\n  JUDICIAL",), ("  josé  da  silva ",)], "v string")
     assert [r[0] for r in df.select(fold_text("v")).collect()] == ["decisao judicial", " jose da silva "]
     assert [r[0] for r in df.select(normalize_name("v")).collect()] == ["DECISÃO JUDICIAL", "JOSÉ DA SILVA"]
@@ -91,6 +92,7 @@ def _write(path, text):
 
 
 def test_trailer_line_and_unmapped_header(spark, scratch):
+    # A made-up remarks file with an extra column and a one-field trailer line.
     header = header_line(REMARKS.raw_header) + ";EXTRA\n"
     body = "2023;01;1;ANA;***.111.222-**;obs;x\nTOTAL 1 LINHA\n"
     _write(os.path.join(scratch, "2023/01/202301_Observacoes.csv"), header + body)
@@ -99,6 +101,7 @@ def test_trailer_line_and_unmapped_header(spark, scratch):
 
 
 def test_file_name_with_space_is_uri_escaped(spark, scratch):
+    # A made-up register line in a file whose name holds a space.
     line = ";".join(["1", "N", "***.111.222-**", "1****"] + ["x"] * 23) + "\n"
     _write(os.path.join(scratch, "2024/08/202408_a b_Cadastro.csv"), header_line(REGISTER.raw_header) + "\n" + line)
     row = loads.cleaned_scan(spark, scratch, REGISTER).first()

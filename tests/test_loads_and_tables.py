@@ -82,6 +82,7 @@ def test_payroll_headers_with_control_character_and_amounts(spark, scratch):
 
 
 def test_swapped_columns_fail_the_scan(spark, scratch):
+    # Made-up remarks files of two months, the second with its first two columns swapped.
     _write(os.path.join(scratch, "2023/01/202301_Observacoes.csv"), "ANO;MES;Id_SERVIDOR_PORTAL;NOME;CPF;OBSERVACAO\n2023;01;1;A;x;y\n")
     _write(os.path.join(scratch, "2023/02/202302_Observacoes.csv"), "MES;ANO;Id_SERVIDOR_PORTAL;NOME;CPF;OBSERVACAO\n02;2023;2;B;x;y\n")
     with pytest.raises(Exception):
@@ -89,6 +90,7 @@ def test_swapped_columns_fail_the_scan(spark, scratch):
 
 
 def test_register_period_from_file_name(spark, scratch):
+    # A made-up register line, written under several file names.
     header = header_line(REGISTER.raw_header) + "\n"
     line = ";".join(["1", "N", "***.111.222-**", "123****"] + ["x"] * 23) + "\n"
     for name in ("202408_Cadastro.csv", "copia_202210_Cadastro.csv", "backup_Cadastro.csv", "2024_Cadastro.csv"):
@@ -103,6 +105,7 @@ def test_register_period_from_file_name(spark, scratch):
 
 
 def test_clustered_write_layout_and_pruning(spark, scratch):
+    # Made-up taxpayer numbers spread over three months and five files.
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     rows = [(f"{(i * 7919) % 100000:06d}", "2023", f"{1 + i % 3:02d}", f"f{i % 5}.csv") for i in range(3000)]
     df = spark.createDataFrame(rows, "cpf string, ano string, mes string, nome_arquivo string")
@@ -127,6 +130,7 @@ def test_clustered_write_layout_and_pruning(spark, scratch):
 
 
 def test_whole_table_replaced_on_write(spark, scratch):
+    # Made-up rows in two years and a NULL partition.
     db = f"t_{uuid.uuid4().hex[:8]}"
     loc = os.path.join(scratch, "wh")
     df = spark.createDataFrame([("1", "2022", "01"), ("2", "2023", "01"), ("3", None, None)], "cpf string, ano string, mes string")
@@ -136,6 +140,7 @@ def test_whole_table_replaced_on_write(spark, scratch):
 
 
 def test_replace_rows_by_file_is_idempotent(spark, scratch):
+    # Made-up rows from four files, two of them in a partition with a NULL year.
     db = f"t_{uuid.uuid4().hex[:8]}"
     schema = "cpf string, nome_arquivo string, ano string, mes string"
     base = spark.createDataFrame(
@@ -153,6 +158,7 @@ def test_replace_rows_by_file_is_idempotent(spark, scratch):
 
 
 def test_land_text_entries_replace_and_report(spark, scratch):
+    # Made-up entry texts, one in a subfolder.
     df = spark.createDataFrame([("2023/01/x.txt", "olá\n"), ("2023/01/sub/y.txt", "é")], "path string, text string")
     got = {r.landed_path: r.n_chars for r in land_text_entries(df, scratch).collect()}
     assert got == {"2023/01/x.txt": 4, "2023/01/sub/y.txt": 1}
@@ -167,6 +173,7 @@ def test_refresh_stops_a_family_with_a_wrong_header(spark, scratch):
     from monthly_lake.plans.ingest import header_check, periodic_refresh
 
     assert header_check(spark, os.path.join(scratch, "missing")).count() == 0
+    # A made-up remarks file whose first two header fields are swapped.
     _write(os.path.join(scratch, "2023/01/202301_Observacoes.csv"), "MES;ANO;Id_SERVIDOR_PORTAL;NOME;CPF;OBSERVACAO\n01;2023;1;A;x;y\n")
     checked = [tuple(r) for r in header_check(spark, scratch).collect()]
     assert checked == [("2023/01/202301_Observacoes.csv", "remarks", 6, False)]
