@@ -88,12 +88,12 @@ def first_lines(files: DataFrame, path_col: str = "path") -> DataFrame:
     """The first line of each listed file, read by streaming only up to the first line break."""
 
     def read(batches):
-        from monthly_lake.sources.landing import _filesystem
+        from monthly_lake.sources.landing import filesystem
 
         for pdf in batches:
             out = []
             for uri in pdf[path_col]:
-                fs, path = _filesystem(uri)
+                fs, path = filesystem(uri)
                 with fs.open_input_stream(path) as s:
                     buf = b""
                     while b"\n" not in buf:

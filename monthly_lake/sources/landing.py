@@ -41,7 +41,7 @@ def header_line(raw_header: Sequence[str]) -> str:
 HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3", "gs": "gs", "hdfs": "hdfs", "abfs": "abfs", "abfss": "abfs"}
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
     """The pyarrow file system and base path of a landing root given as a path or a Hadoop-style URI."""
     import pyarrow.fs as pafs
 
@@ -80,7 +80,7 @@ def write_text_files(
     headers = dict(headers or {})
 
     def land(batches):
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         state = {"path": None, "stream": None, "lines": 0, "chars": 0}
         done = []
 
@@ -136,7 +136,7 @@ def land_text_entries(df: DataFrame, root: str, path_col: str = "path", text_col
     prepared = df.select(path_col, text_col).repartition(F.col(path_col))
 
     def land(batches):
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         for pdf in batches:
             out = []
             for path, text in zip(pdf[path_col], pdf[text_col]):
