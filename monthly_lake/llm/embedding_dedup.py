@@ -6,8 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monthly_lake.llm.staging import numbered, staged
 from monthly_lake.operators.graph import connected_components
@@ -168,14 +170,21 @@ def _link_counts(members: DataFrame, least: float) -> DataFrame:
     return counts.groupBy("row").agg(F.sum("n").alias("n_links"))
 
 
-def _unit(vector: Column) -> Column:
-    """The vector divided by its length in double precision; NULL if it is zero or holds a NULL or non-finite part."""
-    doubles = vector.cast("array<double>")
-    scale = F.array_max(F.transform(doubles, F.abs))
-    scaled = F.transform(doubles, lambda x: x / scale)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    finite = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(finite & (scale > 0), F.transform(scaled, lambda x: x / length))
+def unit_vector(vector: np.ndarray) -> np.ndarray | None:
+    """The vector divided by its length in double precision; None if it is empty, zero or not finite in every part."""
+    vector = vector.astype(np.float64)
+    largest = np.abs(vector).max(initial=0.0)
+    if not 0 < largest < np.inf:
+        return None
+    vector = vector / largest
+    return vector / np.sqrt(vector @ vector)
+
+
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _units(vectors: pa.Array) -> pa.Array:
+    # A NULL part becomes NaN here.
+    units = (unit_vector(v.values.to_numpy(zero_copy_only=False)) if v.is_valid else None for v in vectors)
+    return pa.array(units, pa.list_(pa.float64()))
 
 
 def find_near_vectors(
@@ -196,7 +205,7 @@ def find_near_vectors(
     if not 1 <= probes <= rotations + 1:
         raise ValueError("probes must lie between 1 and rotations + 1")
     rows = numbered(
-        vectors, carry, "vectors", vec_id=vectors["vec_id"], label=vectors["label"], unit=_unit(vectors["embedding"])
+        vectors, carry, "vectors", vec_id=vectors["vec_id"], label=vectors["label"], unit=_units(vectors["embedding"].cast("array<double>"))
     )
     usable = rows.where("label IS NOT NULL AND unit IS NOT NULL").select(
         "row", F.concat_ws(" ", F.size("unit"), "label").alias("label"), "unit"
