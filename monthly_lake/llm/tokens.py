@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,7 @@ from monthly_lake.llm.token_files import TokenFileWriter, ids_checksum, read_doc
 from monthly_lake.sources.landing import filesystem
 
 #: Different words whose ids a task remembers.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_200_000
 #: Texts whose new words are encoded together, and documents in a batch of results.
 TEXTS_AT_ONCE = 512
 
@@ -26,31 +27,42 @@ TEXTS_AT_ONCE = 512
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words.
 
-    That equals encoding whole texts for a tokenizer that drops white space before it splits a text.
+    That equals encoding whole texts for a tokenizer that drops white space before it splits a text. ``any_case`` says
+    that the tokenizer lower-cases texts, so words that differ in the case of A-Z are remembered once.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, any_case: bool):
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        # A special token is only one as it is written, so texts with the start of one keep their case.
+        marks = {token.content.encode()[:2] for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._keeps_case = (lambda text: any(mark in text for mark in marks)) if any_case else (lambda text: True)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.encode("utf-8", "replace").split() for text in texts]
-        words = set().union(*split)
-        new = list(words.difference(self._known))
-        if len(self._known) + len(new) > WORDS_KEPT:
-            self._known.clear()
-            new = list(words)
+        split = []
+        for text in texts:
+            data = text.encode("utf-8", "replace")
+            split.append((data if self._keeps_case(data) else data.lower()).split())
+        found = [list(map(self._known.get, words)) for words in split]
+        gaps = [[k for k, ids in enumerate(ids) if ids is None] for ids in found]
+        new = list({words[k] for words, missing in zip(split, gaps, strict=True) for k in missing})
         codes = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self._known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(new, codes, strict=True))
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4") for words in split]
+        learned = {word: array("I", code.ids).tobytes() for word, code in zip(new, codes, strict=True)}
+        for words, ids, missing in zip(split, found, gaps, strict=True):
+            for k in missing:
+                ids[k] = learned[words[k]]
+        if len(self._known) + len(learned) > WORDS_KEPT:
+            self._known = {word: code for words, ids in zip(split, found, strict=True) for word, code in zip(words, ids, strict=True)}
+        self._known.update(learned)
+        return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
 
 
 @lru_cache(maxsize=2)
-def load_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def load_encoder(path: str, any_case: bool) -> WordEncoder:
+    return WordEncoder(path, any_case)
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, any_case: bool = False) -> DataFrame:
     """Encode the texts and write their ids, each followed by ``end_id``, to files in ``folder``.
 
     Documents are in ascending order of ``doc_id`` (NULL first) across the files, ordered by ``part``, and within
@@ -59,7 +71,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     writes a file of another name, and only files of tasks that ended well are listed.
 
     Returns ``part``, ``path``, ``n_docs`` and ``n_tokens`` of each file. ``tokenizer_path`` must be readable on every
-    machine; the tokenizer must drop white space.
+    machine; the tokenizer must drop white space. ``any_case`` saves work for one that lower-cases texts.
     """
 
     def write(batches):
@@ -70,7 +82,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 if writer is None:
                     system.create_dir(base, recursive=True)
-                    writer, encoder = TokenFileWriter(system, path), load_encoder(tokenizer_path)
+                    writer, encoder = TokenFileWriter(system, path), load_encoder(tokenizer_path, any_case)
                 some = batch.slice(start, TEXTS_AT_ONCE)
                 texts = [text or "" for text in some["text"].to_pylist()]
                 for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
@@ -119,7 +131,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     return listed.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenize_to_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None) -> DataFrame:
+def tokenize_to_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None, any_case: bool = False) -> DataFrame:
     """Write the corpus with ``write_token_files``, to a new folder unless one is given, and read it back."""
     folder = folder or new_folder(docs.sparkSession, "tokens")
-    return read_token_files(write_token_files(docs, tokenizer_path, end_id, folder), folder)
+    return read_token_files(write_token_files(docs, tokenizer_path, end_id, folder, any_case), folder)
