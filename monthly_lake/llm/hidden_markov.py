@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from math import log, log10
@@ -70,52 +71,62 @@ class HiddenMarkov:
         move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
         return HiddenMarkov(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
 
-    def forward(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keep: bool = False):
-        """Natural log likelihood of each sequence, exactly, by the scaled forward recursion; with ``keep`` the scaled
-        state probabilities and the scales at every symbol too.
-
-        Sequences must come longest first: step by step, those that have ended drop out.
-        """
-        states = len(self.start)
-        likelihood = np.zeros(len(starts))
-        alphas = np.empty((len(symbols), states)) if keep else None
-        scales = np.empty(len(symbols)) if keep else None
-        running = np.searchsorted(-sizes, -np.arange(int(sizes[0]) if len(sizes) else 0), side="left")
-        alpha = np.tile(self.start, (len(starts), 1))
-        for t, n in enumerate(running):
-            at = starts[:n] + t
-            alpha = (alpha[:n] @ self.move if t else alpha[:n]) * self.emit[symbols[at]]
-            scale = alpha.sum(axis=1)
+    def likelihood(self, texts: Steps) -> np.ndarray:
+        """Natural log likelihood of each sequence, exactly, by the scaled forward recursion."""
+        scales, alpha = np.empty(len(texts.symbols)), self.start[None]
+        for t, (here, n) in enumerate(texts.steps()):
+            alpha = self.emit[texts.symbols[here]] * (alpha[:n] @ self.move if t else alpha)
+            scales[here] = scale = alpha @ np.ones(len(self.start))
             alpha /= scale[:, None]
-            likelihood[:n] += np.log(scale)
-            if keep:
-                alphas[at], scales[at] = alpha, scale
-        return (likelihood, alphas, scales, running) if keep else likelihood
+        found = np.empty(len(texts.order))
+        found[texts.order] = np.bincount(texts.sequence(), np.log(scales), len(found))
+        return found
 
-    def expected_counts(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+    def expected_counts(self, texts: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Baum-Welch: how often each state is expected at a start, after each state, and with each symbol."""
-        _, alphas, scales, running = self.forward(symbols, starts, sizes, keep=True)
-        moves = np.zeros_like(self.move)
-        beta = np.ones((len(starts), len(self.start)))
-        for t in range(len(running) - 1, 0, -1):
-            n = running[t]
-            at = starts[:n] + t
-            after = beta[:n] * self.emit[symbols[at]] / scales[at][:, None]
-            alphas[at] *= beta[:n]
-            before = alphas[at - 1]
-            moves += before.T @ after
-            beta[:n] = after @ self.move.T
-        alphas[starts] *= beta
-        emitted = np.stack([np.bincount(symbols, state, len(self.emit)) for state in alphas.T], axis=1)
-        return alphas[starts].sum(axis=0), moves * self.move, emitted
-
-
-def _longest_first(arrays: list[np.ndarray]):
-    """(all symbols, starts, sizes, order) of sequences, longest first."""
-    sizes = np.array([len(a) for a in arrays], dtype=np.int64)
-    starts = np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64)
-    order = np.argsort(-sizes, kind="stable")
-    return np.concatenate(arrays).astype(np.int64), starts[order], sizes[order], order
+        emitted = self.emit[texts.symbols]
+        alphas, steps = np.empty_like(emitted), list(texts.steps())
+        alpha = self.start[None]
+        for t, (here, n) in enumerate(steps):
+            alpha = np.multiply(emitted[here], alpha[:n] @ self.move if t else alpha, out=alphas[here])
+            scale = (alpha @ np.ones(len(self.start)))[:, None]
+            alpha /= scale
+            emitted[here] /= scale
+        moves, beta = np.zeros_like(self.move), np.ones((len(texts.order), len(self.start)))
+        for (here, n), (before, _) in zip(steps[:0:-1], steps[-2::-1], strict=True):
+            after = emitted[here]
+            after *= beta[:n]
+            alphas[here] *= beta[:n]
+            moves += alphas[before][:n].T @ after
+            np.matmul(after, self.move.T, out=beta[:n])
+        alphas[steps[0][0]] *= beta
+        by_symbol = np.stack([np.bincount(texts.symbols, state, len(self.emit)) for state in alphas.T], axis=1)
+        return alphas[steps[0][0]].sum(axis=0), moves * self.move, by_symbol
+
+
+class Steps:
+    """Sequences laid out step by step: the first symbols of all, then the second of those that have one, and so on.
+
+    They are ordered longest first, so each step belongs to the first few of the step before.
+    """
+
+    def __init__(self, arrays: list[np.ndarray]):
+        sizes = np.array([len(a) for a in arrays], dtype=np.int64)
+        self.order = np.argsort(-sizes, kind="stable")
+        starts = (np.cumsum(sizes) - sizes)[self.order]
+        self.running = np.searchsorted(-sizes[self.order], -np.arange(sizes.max()), side="left")
+        places = np.concatenate([starts[:n] + t for t, n in enumerate(self.running)])
+        self.symbols = np.concatenate(arrays)[places].astype(np.int64)
+
+    def steps(self) -> Iterator[tuple[slice, int]]:
+        end = 0
+        for n in self.running.tolist():
+            yield slice(end, end + n), n
+            end += n
+
+    def sequence(self) -> np.ndarray:
+        """The sequence, by its rank in ``order``, that each symbol belongs to."""
+        return np.concatenate([np.arange(n) for n in self.running])
 
 
 def _expect(encoded: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
@@ -127,7 +138,7 @@ def _expect(encoded: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
         total = [np.zeros(states), np.zeros((states, states)), np.zeros((symbols, states))]
 
         def add(parts):
-            for old, new in zip(total, model.expected_counts(*_longest_first(parts)[:3]), strict=True):
+            for old, new in zip(total, model.expected_counts(Steps(parts)), strict=True):
                 old += new
 
         parts, held = [], 0
@@ -222,10 +233,7 @@ def score_texts(docs: DataFrame, held_out: Column, carry: list[str], states: int
         arrays = [np.frombuffer(text.as_py(), "<u2") for text in symbols]
         if not arrays:
             return pa.array([], pa.float64())
-        flat, starts, sizes, order = _longest_first(arrays)
-        scores = np.empty(len(arrays))
-        scores[order] = model.forward(flat, starts, sizes)
-        return pa.array(scores / log(10))
+        return pa.array(model.likelihood(Steps(arrays)) / log(10))
 
     pairs = rows.select("row", F.explode(F.arrays_zip("text.words", "text.times")).alias("w")).select("row", "w.words", "w.times")
     met = pairs.join(counts.withColumnRenamed("word", "words"), "words")
