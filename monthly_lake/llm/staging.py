@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthly_lake.sources.landing import filesystem
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; where it is unset, one inside the warehouse, which driver
@@ -26,10 +27,37 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+class StagedTables:
+    """The tables staged while this is active (``with``), to be removed once what was built on them is saved."""
+
+    _active: list[StagedTables] = []
+
+    def __init__(self):
+        self._paths: list[str] = []
+
+    def __enter__(self) -> StagedTables:
+        self._active.append(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._active.remove(self)
+
+    @classmethod
+    def note(cls, path: str) -> None:
+        for tables in cls._active:
+            tables._paths.append(path)
+
+    def remove(self) -> None:
+        while self._paths:
+            system, base = filesystem(self._paths.pop())
+            system.delete_dir(base)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read again."""
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    StagedTables.note(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
