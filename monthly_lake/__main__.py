@@ -42,7 +42,9 @@ def main(argv: list[str] | None = None) -> None:
         )
     if args.history:
         incremental.record_statistics(spark, args.database, args.as_of, stats)
-    stats.orderBy("table_name", "ano", "mes").show(1000, truncate=False)
+    # One line for each table and month, read a partition at a time.
+    for row in stats.orderBy("table_name", "ano", "mes").toLocalIterator():
+        print(*row, sep="\t")
 
 
 if __name__ == "__main__":

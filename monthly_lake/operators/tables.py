@@ -144,7 +144,6 @@ def replace_rows_by_file(
     file_col: str = "nome_arquivo",
     partition_by: Sequence[str] = ("ano", "mes"),
     cluster_by: str | None = "cpf",
-    max_partitions: int = 100_000,
 ) -> DataFrame:
     """Replace every row of ``table`` that came from one of ``files`` by ``new_rows``; other rows stay.
 
@@ -162,10 +161,8 @@ def replace_rows_by_file(
         .unionByName(new_rows.select(*partition_by))
         .distinct()
     )
-    touched_rows = touched.limit(max_partitions + 1).collect()
-    if len(touched_rows) > max_partitions:
-        raise ValueError(f"a merge touching more than {max_partitions} partitions should be a full rewrite")
-    touched = F.broadcast(spark.createDataFrame(touched_rows, touched.schema))
+    # One row for each month of the table, so the list stays short.
+    touched = spark.createDataFrame(touched.collect(), touched.schema)
     same_partition = [current[c].eqNullSafe(touched[c]) for c in partition_by]
     kept = current.join(touched, same_partition, "left_semi").join(files, file_col, "left_anti")
     content = kept.unionByName(new_rows)

@@ -227,7 +227,7 @@ def implied_usd_rate_by_period(spark: SparkSession, source: str) -> DataFrame:
     pairs = pay.where(F.col(GROSS).isNotNull() & F.col(usd).isNotNull() & (F.col(usd) != 0))
     return pairs.groupBy("period").agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        (F.sum(GROSS).cast("double") / F.sum(usd).cast("double")).alias("rate"),
+        F.try_divide(F.sum(GROSS).cast("double"), F.sum(usd).cast("double")).alias("rate"),
     )
 
 

@@ -21,7 +21,7 @@ from monthly_lake.sources.lines import LineStore, release_periods
 from monthly_lake.specs import MONEY_COLUMNS
 
 LINE_TABLES = ("register_lines", "remark_lines", "payroll_lines")
-MASKED = "^\\*\\*\\*\\.[0-9]{3}\\.[0-9]{3}-\\*\\*$"
+MASKED = "^\\*\\*\\*\\.[0-9]{3}\\.[0-9]{3}-\\*\\*\\z"
 FULLY_MASKED = "***.***.***-**"
 
 

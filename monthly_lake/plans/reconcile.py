@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthly_lake.operators.transforms import rename_columns
 from monthly_lake.plans.loads import FILE_COL, with_source_file
+from monthly_lake.session import checkpoint_dir
 from monthly_lake.sources.csv_scan import scan_family
 from monthly_lake.specs import SPECS
-from monthly_lake.operators.transforms import rename_columns
 
 
 def reconcile_landing(spark: SparkSession, landing_root: str, database: str) -> DataFrame:
     """Per saved table and landed file: data records landed, rows saved and records dropped for NULL cpf.
 
-    The law landed_rows = saved_rows + null_cpf is checked inside the job: a file that breaks it fails the
-    run with an error naming the file, whenever the result is computed.
+    The law landed_rows = saved_rows + null_cpf is checked before the result is returned: files that break it
+    fail the run with an error naming them.
     """
     parts = []
     for spec in SPECS:
@@ -37,13 +38,9 @@ def reconcile_landing(spark: SparkSession, landing_root: str, database: str) ->
             F.coalesce("null_cpf", F.lit(0)).alias("null_cpf"),
         )
         parts.append(both)
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    broken = F.col("landed_rows") != F.col("saved_rows") + F.col("null_cpf")
-    message = F.concat(F.lit("landing and table disagree for "), F.col("table_name"), F.lit("/"), F.col("nome_arquivo"))
-    return out.select(
-        "table_name",
-        "nome_arquivo",
-        F.when(broken, F.raise_error(message).cast("long")).otherwise(F.col("landed_rows")).alias("landed_rows"),
-        "saved_rows",
-        "null_cpf",
-    )
+    checkpoint_dir(spark)
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint(eager=True)
+    broken = out.where("landed_rows != saved_rows + null_cpf").select("table_name", "nome_arquivo").collect()
+    if broken:
+        raise ValueError("landing and table disagree for " + ", ".join(f"{r[0]}/{r[1]}" for r in broken))
+    return out
