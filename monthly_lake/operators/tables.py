@@ -1,19 +1,27 @@
-"""Curated catalog tables: partitioned, clustered writes that replace a table atomically, and reads.
+"""Curated catalog tables: partitioned, clustered writes and merges that readers see all at once, and reads.
 
-A write lands the new content in a fresh version folder under the table's root and then points the catalog
-entry at it. Readers see the old table or the new one, never a half-written one; a failed write leaves the
-old table in place and is simply run again. Folders of earlier versions are not removed by the writer (a
-retention job owns that), since they may still serve running readers.
+A table ``db.name`` is a view over its newest version, a table of its own with the data in a fresh folder. A
+write or merge first builds the new version completely and then publishes it with one catalog call, so readers
+see the whole old table or the whole new one, and a job that stops half-way changes nothing for them. A merge
+writes only the partitions that change; the new version takes the others from their old folders. Folders of
+earlier versions stay, since later versions and running readers may still use them.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FORMATS = ("parquet", "orc")
+# Folder and catalog name of a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Partitions named in one catalog statement.
+PARTITIONS_PER_CALL = 200
+
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """``CREATE DATABASE IF NOT EXISTS``, optionally at a given location."""
@@ -32,17 +40,6 @@ def database_location(spark: SparkSession, database: str) -> str:
     return info.get("Location", "").rstrip("/")
 
 
-def table_location(spark: SparkSession, table: str) -> str | None:
-    db, name = _split(table)
-    if not spark.catalog.tableExists(f"{db}.{name}"):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{name}`").collect()
-    for r in rows:
-        if r[0] == "Location":
-            return r[1].rstrip("/")
-    return None
-
-
 def cluster_within_partitions(df: DataFrame, partition_by: Sequence[str], key: str) -> DataFrame:
     """Order rows for a clustered write: range-partition on (partitions..., key) and sort each task's rows.
 
@@ -68,30 +65,54 @@ def write_partitioned_table(
     partitioned and sorted by that key inside each table partition before the write, so data is written once.
     Returns the saved table.
     """
+    if format not in FORMATS:
+        raise ValueError(f"tables are written as {' or '.join(FORMATS)}, not {format}")
     spark = df.sparkSession
     db, name = _split(table)
     create_database(spark, db, location)
-    root = f"{database_location(spark, db)}/{name}"
-    version = f"{root}/_v{uuid.uuid4().hex}"
+    folder = _write_version(df, db, name, partition_by, format, cluster_by)
+    return _publish(spark, db, name, df.schema, partition_by, format, folder)
+
+
+def _write_version(df, db, name, partition_by, format, cluster_by) -> str:
+    folder = f"{database_location(df.sparkSession, db)}/{name}/_v{uuid.uuid4().hex}"
     out = cluster_within_partitions(df, partition_by, cluster_by) if cluster_by else df
     writer = out.write.format(format).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(version)
-    _point_table_at(spark, db, name, out.schema, partition_by, format, version)
-    return spark.table(f"`{db}`.`{name}`")
+    writer.save(folder)
+    return folder
+
+
+def _properties(spark: SparkSession, db: str, name: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(f"`{db}`.`{name}`"):
+        return {}
+    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{name}`").collect()}
 
 
-def _point_table_at(spark, db, name, schema, partition_by, format, path) -> None:
-    """Swap the catalog entry to the version at ``path``: a metadata change, no data moves."""
-    data_cols = [f for f in schema.fields if f.name not in partition_by]
-    part_cols = [schema[c] for c in partition_by]
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_cols)
+def _publish(spark, db, name, schema, partition_by, format, folder, unchanged=()) -> DataFrame:
+    """Build the version at ``folder``, with ``unchanged`` (partition spec, folder) pairs of the version before
+    it, and then show it under the table's name: the one step that readers notice."""
+    before = _properties(spark, db, name)
+    version = f"{name}__v{uuid.uuid4().hex}"
+    cols = [f for f in schema.fields if f.name not in partition_by] + [schema[c] for c in partition_by]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{db}`.`{name}` ({cols}) USING {format}{parts} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE `{db}`.`{version}` ({ddl}) USING {format}{parts} LOCATION '{folder}'")
     if partition_by:
-        spark.sql(f"ALTER TABLE `{db}`.`{name}` RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE `{db}`.`{version}` RECOVER PARTITIONS")
+    for i in range(0, len(unchanged), PARTITIONS_PER_CALL):
+        added = " ".join(f"PARTITION ({spec}) LOCATION '{path}'" for spec, path in unchanged[i : i + PARTITIONS_PER_CALL])
+        spark.sql(f"ALTER TABLE `{db}`.`{version}` ADD {added}")
+    notes = {"lake.version": version, "lake.format": format, "lake.before": before.get("lake.version", "")}
+    properties = ", ".join(f"'{k}' = '{v}'" for k, v in notes.items())
+    spark.sql(
+        f"CREATE OR REPLACE VIEW `{db}`.`{name}` TBLPROPERTIES ({properties}) AS SELECT * FROM `{db}`.`{version}`"
+    )
+    # Readers may still be planning on the version just replaced, so only the one before it leaves the catalog.
+    if before.get("lake.before"):
+        spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{before['lake.before']}`")
+    return spark.table(f"`{db}`.`{name}`")
 
 
 def write_table(df: DataFrame, table: str, location: str | None = None, format: str = "parquet") -> DataFrame:
@@ -123,17 +144,30 @@ def key_range_read(spark: SparkSession, table: str, key: str, lo: str, hi: str)
     return spark.table(table).where((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
 
 
-# Folder and catalog name of a NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+def touched_partitions(
+    spark: SparkSession, table: str, new_rows: DataFrame, files: DataFrame, partition_by: Sequence[str] = ("ano", "mes")
+) -> list[tuple]:
+    """The partitions that hold rows of ``files`` or that ``new_rows`` go to: one entry for each, at most."""
+    file_col = files.columns[0]
+    old = spark.table(table).join(files, file_col, "left_semi").select(*partition_by)
+    new = _as_saved(new_rows, partition_by).select(*partition_by)
+    return [tuple(r) for r in old.unionByName(new).distinct().collect()]
+
+
+def _as_saved(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """An empty text is saved as NULL in a partition column."""
+    return df.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in partition_by})
 
 
-def _partition_spec(partition_by: Sequence[str], values: Sequence) -> str:
-    parts = []
-    for c, v in zip(partition_by, values):
-        if v is None:
-            v = NULL_PARTITION
-        parts.append(f"`{c}` = '{str(v).replace(chr(39), chr(39) * 2)}'")
-    return ", ".join(parts)
+def in_partitions(df: DataFrame, partitions: Sequence[tuple], partition_by: Sequence[str]) -> DataFrame:
+    """Rows of the listed partitions. The value lists for each column prune folders before the exact match."""
+    for i, c in enumerate(partition_by):
+        values = {p[i] for p in partitions}
+        df = df.where(F.col(c).isin(sorted(values - {None})) | (F.col(c).isNull() & F.lit(None in values)))
+    if len(partition_by) == 1:
+        return df
+    listed = df.sparkSession.createDataFrame(list(partitions), df.select(*partition_by).schema)
+    return df.join(listed, [df[c].eqNullSafe(listed[c]) for c in partition_by], "left_semi")
 
 
 def replace_rows_by_file(
@@ -141,31 +175,22 @@ def replace_rows_by_file(
     table: str,
     new_rows: DataFrame,
     files: DataFrame,
-    file_col: str = "nome_arquivo",
     partition_by: Sequence[str] = ("ano", "mes"),
     cluster_by: str | None = "cpf",
+    touched: list[tuple] | None = None,
 ) -> DataFrame:
-    """Replace every row of ``table`` that came from one of ``files`` by ``new_rows``; other rows stay.
+    """Replace every row of ``table`` that came from one of ``files`` (one column of names) by ``new_rows``.
 
-    Only the table partitions holding old rows of those files, or receiving new rows, are rewritten: their
-    new content (untouched rows plus new rows) is written to a fresh version folder, and then each affected
-    partition's catalog entry is pointed at its new folder (or dropped when it became empty). Readers see a
-    partition's old or new content, never a mix; applying the same batch again changes nothing.
+    Only the partitions of ``touched_partitions`` are written; other rows stay. ``new_rows`` is read twice and
+    must give the same rows each time. Applying the same batch again changes nothing.
     """
-    db, name = _split(table)
-    current = spark.table(f"`{db}`.`{name}`")
-    files = files.select(file_col).distinct()
-    new_rows = new_rows.select(*current.columns)
-    touched = (
-        current.join(files, file_col, "left_semi").select(*partition_by)
-        .unionByName(new_rows.select(*partition_by))
-        .distinct()
-    )
-    # One row for each month of the table, so the list stays short.
-    touched = spark.createDataFrame(touched.collect(), touched.schema)
-    same_partition = [current[c].eqNullSafe(touched[c]) for c in partition_by]
-    kept = current.join(touched, same_partition, "left_semi").join(files, file_col, "left_anti")
-    content = kept.unionByName(new_rows)
+    if touched is None:
+        touched = touched_partitions(spark, table, new_rows, files, partition_by)
+    if not touched:
+        return spark.table(table)
+    current = spark.table(table)
+    kept = in_partitions(current, touched, partition_by).join(files, files.columns[0], "left_anti")
+    content = kept.select(*current.columns).unionByName(_as_saved(new_rows, partition_by).select(*current.columns))
     return overwrite_partitions(spark, table, content, touched, partition_by, cluster_by)
 
 
@@ -173,57 +198,32 @@ def overwrite_partitions(
     spark: SparkSession,
     table: str,
     content: DataFrame,
-    partitions: DataFrame,
+    partitions: Sequence[tuple],
     partition_by: Sequence[str] = ("ano", "mes"),
     cluster_by: str | None = None,
 ) -> DataFrame:
     """Make ``content`` the whole content of the listed ``partitions`` of ``table``; others stay as they are.
 
-    The content is written to a fresh version folder; then each listed partition is pointed at its new
-    folder, added when new, or dropped when the content has no row for it. ``partitions`` is a small
-    DataFrame of partition values (one row per partition).
+    A listed partition without rows in ``content`` disappears. All partitions change in one step.
     """
     db, name = _split(table)
-    root = f"{database_location(spark, db)}/{name}"
-    version = f"{root}/_v{uuid.uuid4().hex}"
-    out = cluster_within_partitions(content, partition_by, cluster_by) if cluster_by else content
-    out.write.format("parquet").partitionBy(*partition_by).mode("errorifexists").save(version)
-    folders = _partition_folders(spark, version, partition_by)
-    for row in partitions.select(*partition_by).distinct().collect():
-        values = tuple(None if v is None else str(v) for v in row)
-        spec = _partition_spec(partition_by, values)
-        if values in folders:
-            spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS PARTITION ({spec})")
-            spark.sql(f"ALTER TABLE `{db}`.`{name}` PARTITION ({spec}) SET LOCATION '{folders[values]}'")
-        else:
-            spark.sql(f"ALTER TABLE `{db}`.`{name}` DROP IF EXISTS PARTITION ({spec})")
-    spark.catalog.refreshTable(f"{db}.{name}")
-    return spark.table(f"`{db}`.`{name}`")
-
-
-def _partition_folders(spark: SparkSession, root: str, partition_by: Sequence[str]) -> dict[tuple, str]:
-    """Partition values -> folder of every data-holding partition folder under ``root`` (a listing only)."""
-    jvm = spark.sparkContext._jvm
-    utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    pattern = jvm.org.apache.hadoop.fs.Path(root + "/" + "/".join("*" for _ in partition_by))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    folders = {}
-    for status in found:
-        if not status.isDirectory():
+    notes = _properties(spark, db, name)
+    schema = spark.table(f"`{db}`.`{name}`").schema
+    replaced = {tuple(NULL_PARTITION if v is None else str(v) for v in p) for p in partitions}
+    folder = _write_version(content, db, name, partition_by, notes["lake.format"], cluster_by)
+    unchanged = _partition_folders(spark, db, notes["lake.version"], replaced)
+    return _publish(spark, db, name, schema, partition_by, notes["lake.format"], folder, unchanged)
+
+
+def _partition_folders(spark: SparkSession, db: str, version: str, leave_out: set[tuple]) -> list[tuple[str, str]]:
+    """(partition spec, folder) of each partition of a version but those to leave out, from the catalog alone."""
+    found = []
+    for (path,) in spark.sql(f"SHOW PARTITIONS `{db}`.`{version}`").collect():
+        pairs = [tuple(unquote(x) for x in part.split("=", 1)) for part in path.split("/")]
+        values = tuple(NULL_PARTITION if v == "null" else v for _, v in pairs)
+        if values in leave_out:
             continue
-        path = status.getPath()
-        names, cur = [], path
-        for _ in partition_by:
-            names.append(cur.getName())
-            cur = cur.getParent()
-        values = []
-        for c, name in zip(partition_by, reversed(names)):
-            key, _, raw = name.partition("=")
-            if utils.unescapePathName(key) != c:
-                break
-            value = utils.unescapePathName(raw)
-            values.append(None if value == NULL_PARTITION else value)
-        else:
-            folders[tuple(values)] = path.toString()
-    return folders
+        spec = ", ".join("`{}` = '{}'".format(c, v.replace("'", "\\'")) for (c, _), v in zip(pairs, values))
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{version}` PARTITION ({spec})").collect()
+        found.append((spec, next(r[1] for r in details if r[0] == "Location")))
+    return found

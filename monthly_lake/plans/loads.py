@@ -11,22 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthly_lake.functions.files import period_from_file_name, source_file_name
+from monthly_lake.functions.files import period_from_file_name
 from monthly_lake.functions.money import parse_decimal_comma
 from monthly_lake.functions.text import digits_only
 from monthly_lake.operators.stats import profile_numeric, profile_text, table_statistics
 from monthly_lake.operators.tables import write_partitioned_table
 from monthly_lake.operators.transforms import derive_columns, drop_null_keys, rename_columns
-from monthly_lake.sources.csv_scan import scan_family
+from monthly_lake.sources.csv_scan import FILE_COL, scan_family
 from monthly_lake.specs import PAYROLL, REGISTER, REMARKS, SPECS, DatasetSpec
 
 DEFAULT_DATABASE = "public_informations"
-FILE_COL = "__source_file"
-
-
-def with_source_file(raw: DataFrame) -> DataFrame:
-    """Attach each row's source file name before any projection hides the scan's metadata column."""
-    return raw.select("*", source_file_name().alias(FILE_COL))
 
 
 def clean_dataset(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -46,7 +40,7 @@ def clean_dataset(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def cleaned_scan(spark: SparkSession, landing_root: str, spec: DatasetSpec, infer_schema: bool = False) -> DataFrame:
-    return clean_dataset(with_source_file(scan_family(spark, landing_root, spec, infer_schema)), spec)
+    return clean_dataset(scan_family(spark, landing_root, spec, infer_schema), spec)
 
 
 def load_dataset(

@@ -7,12 +7,19 @@ a month with reordered columns fails the scan instead of silently misaligning.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from monthly_lake.functions.files import source_file_name
 from monthly_lake.specs import DatasetSpec
 
+FILE_COL = "__source_file"
+
 CSV_OPTIONS = {
     "sep": ";",
     "header": "true",
@@ -40,25 +47,75 @@ def csv_glob_scan(
     return reader.options(**options).csv(family_glob(root, suffix))
 
 
-def has_landed_files(spark: SparkSession, root: str, suffix: str) -> bool:
-    """Whether the family glob matches any file (a metadata listing, no data read)."""
+def landed_family_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
+    """Paths of the files that the family glob matches (a metadata listing, no data read)."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(family_glob(root, suffix))
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+    return sorted(status.getPath().toString() for status in fs.globStatus(pattern) or [])
+
+
+def has_landed_files(spark: SparkSession, root: str, suffix: str) -> bool:
+    """Whether the family glob matches any file."""
+    return bool(landed_family_files(spark, root, suffix))
 
 
 def csv_infer_scan(
     spark: SparkSession, root: str, suffix: str, multiline: bool = False, **options: str
 ) -> DataFrame:
-    """The same scan with column types inferred from all values (an extra full pass over the files)."""
-    return csv_glob_scan(spark, root, suffix, multiline, inferSchema="true", **options)
+    """The same scan with whole-number columns typed as integers (an extra full pass over the files).
+
+    A column that holds anything but integers, such as dates, decimals or true and false, stays text as written.
+    """
+    inferred = csv_glob_scan(spark, root, suffix, multiline, inferSchema="true", **options).schema
+    types = [StructField(f.name, f.dataType if f.dataType == IntegerType() else StringType()) for f in inferred]
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
+    return reader.options(**options).schema(StructType(types)).csv(family_glob(root, suffix))
+
+
+def with_source_file(raw: DataFrame) -> DataFrame:
+    """Attach each row's source file name before any projection hides the scan's metadata column."""
+    return raw.select("*", source_file_name().alias(FILE_COL))
+
+
+def as_literal_path(path: str) -> str:
+    """The path with the characters escaped that a reader would take for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def files_with_line_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The files in which a quoted value runs over a line: some line of theirs holds an odd number of quotes."""
+    lines = spark.read.text([as_literal_path(p) for p in paths])
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    found = lines.where(quotes % 2 == 1).select(F.col("_metadata.file_name").alias("name")).distinct()
+    names = {unquote(r.name) for r in found.collect()}
+    return {p for p in paths if p.rsplit("/", 1)[1] in names}
+
+
+def scan_files(spark: SparkSession, paths: list[str], spec: DatasetSpec) -> DataFrame:
+    """The rows of the given files of one family as text, each with its source file name.
+
+    Every file must have the family's header. Only files with line breaks inside values are read whole by one
+    task each; the others stay splittable.
+    """
+    broken = set(paths) if spec.multiline else files_with_line_breaks(spark, paths)
+    header = StructType([StructField(name, StringType()) for name in spec.raw_header])
+    parts = []
+    for multiline, chosen in ((True, broken), (False, set(paths) - broken)):
+        if chosen:
+            reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).schema(header)
+            parts.append(with_source_file(reader.csv([as_literal_path(p) for p in sorted(chosen)])))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def scan_family(spark: SparkSession, root: str, spec: DatasetSpec, infer_schema: bool = False) -> DataFrame:
-    scan = csv_infer_scan if infer_schema else csv_glob_scan
-    return scan(spark, root, spec.suffix, multiline=spec.multiline)
+    """All landed rows of a family, each with its source file name; values keep their line breaks."""
+    paths = landed_family_files(spark, root, spec.suffix)
+    if infer_schema or not paths:
+        multiline = spec.multiline or bool(paths and files_with_line_breaks(spark, paths))
+        scan = csv_infer_scan if infer_schema else csv_glob_scan
+        return with_source_file(scan(spark, root, spec.suffix, multiline))
+    return scan_files(spark, paths, spec)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import uuid
@@ -17,9 +18,18 @@ from monthly_lake.operators.tables import (
     write_partitioned_table,
 )
 from monthly_lake.plans import loads
-from monthly_lake.sources.csv_scan import csv_glob_scan, csv_infer_scan
+from monthly_lake.plans.incremental import merge_landed_files
+from monthly_lake.plans.ingest import header_check, periodic_refresh
+from monthly_lake.sources.csv_scan import (
+    csv_glob_scan,
+    csv_infer_scan,
+    files_with_line_breaks,
+    landed_family_files,
+    with_source_file,
+)
 from monthly_lake.sources.landing import csv_line, header_line, land_text_entries, write_text_files
 from monthly_lake.specs import PAYROLL, REGISTER, REMARKS
+from monthly_lake.streaming import payroll_stream
 
 
 @pytest.fixture()
@@ -71,7 +81,7 @@ def test_payroll_headers_with_control_character_and_amounts(spark, scratch):
            header_line(PAYROLL.raw_header) + "\n" + ";".join(values) + "\n")
     raw = csv_glob_scan(spark, scratch, PAYROLL.suffix)
     assert raw.columns == PAYROLL.raw_header
-    row = loads.clean_dataset(loads.with_source_file(raw), PAYROLL).first()
+    row = loads.clean_dataset(with_source_file(raw), PAYROLL).first()
     assert str(row.remuneracao_basica_bruta_brl) == "3935.63"
     assert row.remuneracao_basica_bruta_usd is None and row.abate_teto_brl is None
     assert str(row.abate_teto_usd) == "7.00" and str(row.total_verbas_indenizatorias_usd) == "0.01"
@@ -168,15 +178,99 @@ def test_land_text_entries_replace_and_report(spark, scratch):
 
 
 def test_refresh_stops_a_family_with_a_wrong_header(spark, scratch):
-    import datetime as dt
-
-    from monthly_lake.plans.ingest import header_check, periodic_refresh
-
     assert header_check(spark, os.path.join(scratch, "missing")).count() == 0
     # A made-up remarks file whose first two header fields are swapped.
     _write(os.path.join(scratch, "2023/01/202301_Observacoes.csv"), "MES;ANO;Id_SERVIDOR_PORTAL;NOME;CPF;OBSERVACAO\n01;2023;1;A;x;y\n")
     checked = [tuple(r) for r in header_check(spark, scratch).collect()]
     assert checked == [("2023/01/202301_Observacoes.csv", "remarks", 6, False)]
+    _write(os.path.join(scratch, "2023/01/202301_Cadastro.csv"), register_file("A"))
+    db = f"t_{uuid.uuid4().hex[:8]}"
     with pytest.raises(ValueError, match="remarks files with a wrong header"):
-        periodic_refresh(spark, dt.date(2023, 3, 15), scratch, f"t_{uuid.uuid4().hex[:8]}", "file:///nonexistent/{period}",
-                         location=os.path.join(scratch, "wh"))
+        periodic_refresh(spark, dt.date(2023, 3, 15), scratch, db, f"file://{scratch}/none-{{period}}", location=os.path.join(scratch, "wh"))
+    assert spark.table(f"{db}.cadastros").count() == 1
+    assert not spark.catalog.tableExists(f"{db}.observacoes")
+
+
+def register_file(*names: str) -> str:
+    """A made-up register file with one line for each name."""
+    lines = [";".join(["1", name, "***.111.222-**", "123****"] + ["x"] * 23) for name in names]
+    return "\n".join([header_line(REGISTER.raw_header), *lines]) + "\n"
+
+
+def test_register_values_keep_their_line_breaks(spark, scratch):
+    # Made-up names: one runs over two lines, one holds a separator and quotes.
+    _write(os.path.join(scratch, "2023/01/202301_Cadastro.csv"), register_file('"linha 1\nlinha 2"', "B"))
+    _write(os.path.join(scratch, "2023/02/202302_Cadastro.csv"), register_file('"C;""c"""'))
+    paths = landed_family_files(spark, scratch, REGISTER.suffix)
+    assert files_with_line_breaks(spark, paths) == {p for p in paths if "202301" in p}
+    got = loads.cleaned_scan(spark, scratch, REGISTER).select("nome", "mes", "diploma_ingresso_servico_publico").collect()
+    assert sorted(tuple(r) for r in got) == [("B", "01", "x"), ('C;"c"', "02", "x"), ("linha 1\nlinha 2", "01", "x")]
+
+
+def test_merge_tells_files_of_one_name_in_two_folders_apart(spark, scratch):
+    db, location = f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch, "wh")
+    _write(os.path.join(scratch, "2023/01/a_Cadastro.csv"), register_file("A"))
+    _write(os.path.join(scratch, "2023/02/a_Cadastro.csv"), register_file("B"))
+    _write(os.path.join(scratch, "2023/02/b_Cadastro.csv"), register_file("C"))
+    loads.load_register(spark, scratch, db, location=location)
+    _write(os.path.join(scratch, "2023/02/a_Cadastro.csv"), register_file("B2", "B3"))
+    _write(os.path.join(scratch, "2023/02/deeper/a_Cadastro.csv"), register_file("never loaded"))
+    landed = ["2023/02/a_Cadastro.csv", "2023/02/deeper/a_Cadastro.csv"]
+    for _ in range(2):
+        table = merge_landed_files(spark, scratch, landed, REGISTER, db)
+        assert sorted(r.nome for r in table.collect()) == ["A", "B2", "B3", "C"]
+    assert sorted(table.collect()) == sorted(loads.cleaned_scan(spark, scratch, REGISTER).select(*table.columns).replace("", None, ["mes"]).collect())
+
+
+@pytest.mark.parametrize("merge", [False, True])
+def test_a_stop_before_any_catalog_step_leaves_the_old_table(spark, scratch, monkeypatch, merge):
+    # Made-up rows in three months; the change moves one and drops another.
+    table, location = f"t_{uuid.uuid4().hex[:8]}.s", os.path.join(scratch, "wh")
+    schema = "cpf string, nome_arquivo string, ano string, mes string"
+    old = [("1", "a.csv", "2023", "01"), ("2", "b.csv", "2023", "02"), ("3", "b.csv", "2023", "03")]
+    write_partitioned_table(spark.createDataFrame(old, schema), table, location=location)
+    new = spark.createDataFrame([("4", "b.csv", "2023", "01")], schema)
+    files = new.select("nome_arquivo")
+    run_sql = type(spark).sql
+    steps = {"left": 0}
+
+    def stopping_sql(session, text, *args, **kwargs):
+        if text.startswith(("CREATE TABLE", "ALTER", "CREATE OR REPLACE")):
+            if steps["left"] == 0:
+                raise InterruptedError(text)
+            steps["left"] -= 1
+        return run_sql(session, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stopping_sql)
+    stops = 0
+    while True:
+        steps["left"] = stops
+        try:
+            replace_rows_by_file(spark, table, new, files) if merge else write_partitioned_table(new, table)
+            break
+        except InterruptedError:
+            stops += 1
+            assert sorted(tuple(r) for r in spark.table(table).collect()) == old
+    assert stops == 3
+    kept = old[:1] if merge else []
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == kept + [("4", "b.csv", "2023", "01")]
+
+
+def test_stream_counts_are_right_after_a_stop_between_change_and_recount(spark, scratch, monkeypatch):
+    def payroll_file(*months: str) -> str:  # made-up payroll lines, one for each month
+        lines = [";".join(["2023", m, "1", "***.000.111-**", "A"] + ["1,00"] * (len(PAYROLL.raw_header) - 5)) for m in months]
+        return "\n".join([header_line(PAYROLL.raw_header), *lines]) + "\n"
+
+    db, location = f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch, "wh")
+    path = "2023/01/202301_Remuneracao.csv"
+    event = spark.createDataFrame([(path,)], "landed_path string")
+    payroll_stream.create_database(spark, db, location)
+    _write(os.path.join(scratch, path), payroll_file("01", "01", "02"))
+    payroll_stream.apply_landed_files(spark, event, scratch, db)
+    _write(os.path.join(scratch, path), payroll_file("01"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(payroll_stream, "recount", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            payroll_stream.apply_landed_files(spark, event, scratch, db)
+    payroll_stream.apply_landed_files(spark, event, scratch, db)
+    assert [tuple(r) for r in payroll_stream.payroll_statistics(spark, db).collect()] == [("2023", "01", 1, 1)]
