@@ -14,11 +14,12 @@ from monthly_lake.functions.files import period_from_file_name
 from monthly_lake.functions.money import is_parse_failure, parse_decimal_comma
 from monthly_lake.functions.text import digits_only, has_digit
 from monthly_lake.operators.stats import count_by_period, count_rows
-from monthly_lake.operators.tables import write_table
+from monthly_lake.operators.tables import write_partitioned_table, write_table
 from monthly_lake.operators.transforms import derive_columns, drop_null_keys
 from monthly_lake.plans.sqlparts import digits_sql, money_sql
+from monthly_lake.session import checkpoint_dir
 from monthly_lake.sources.lines import LineStore, release_periods
-from monthly_lake.specs import MONEY_COLUMNS
+from monthly_lake.specs import MONEY_COLUMNS, PAYROLL
 
 LINE_TABLES = ("register_lines", "remark_lines", "payroll_lines")
 MASKED = "^\\*\\*\\*\\.[0-9]{3}\\.[0-9]{3}-\\*\\*\\z"
@@ -124,44 +125,44 @@ WHERE {c} IS NOT NULL AND {money_sql(c)} IS NULL GROUP BY release_id, file_name"
 
 
 def quarantine_reasons(pay: DataFrame, periods: DataFrame) -> DataFrame:
-    """Payroll lines with an array ``reasons`` of every rule they break (empty for clean lines)."""
+    """Payroll lines with parsed amounts and an array ``reasons`` of every rule they break (empty for clean lines)."""
+    parsed = pay.join(periods, "release_id").withColumns({f"_{c}": parse_decimal_comma(c) for c in MONEY_COLUMNS})
     bad_amount = F.lit(False)
     for c in MONEY_COLUMNS:
-        bad_amount = bad_amount | is_parse_failure(c)
+        bad_amount = bad_amount | (F.col(c).isNotNull() & F.col(f"_{c}").isNull())
     reasons = F.array(
         F.when(F.col("cpf").isNull(), F.lit("null_cpf")),
         F.when(F.col("cpf").isNotNull() & ~has_digit("cpf"), F.lit("blank_cpf")),
         F.when(bad_amount, F.lit("bad_amount")),
         F.when(~F.concat("ano", "mes").eqNullSafe(F.col("period")), F.lit("period_mismatch")),
     )
-    return pay.join(periods, "release_id").withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
-
-
-def split_quarantine(pay: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines, quarantine rows with one row per line and reason)."""
-    tagged = quarantine_reasons(pay, periods)
-    clean = tagged.where(F.size("reasons") == 0).drop("reasons", "period")
-    bad = tagged.select(
-        "release_id", "file_name", "id_servidor_portal", "ano", "mes", F.explode("reasons").alias("reason")
-    )
-    return clean, bad
+    amounts = [F.col(f"_{c}").alias(c) if c in MONEY_COLUMNS else F.col(c) for c in pay.columns]
+    return parsed.select(*amounts, F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
 
 
 def quarantine_bad_rows(
     spark: SparkSession, source: str, database: str | None = None, location: str | None = None
 ) -> DataFrame:
-    """Quarantine rows of the payroll lines, with their reasons.
+    """Quarantine rows of the payroll lines, one for each line and reason.
 
-    With ``database`` set, the clean lines are written to ``<database>.payroll_clean`` and the quarantine to
-    ``<database>.payroll_quarantine``, and the saved quarantine is returned.
+    With ``database`` set, the clean lines are saved as its payroll table, cleaned and laid out as the payroll load
+    does it, and the quarantine as ``<database>.payroll_quarantine``; the saved quarantine is returned.
     """
     store = LineStore(spark, source)
-    clean, bad = split_quarantine(store.payroll, release_periods(store.releases))
-    if database is None:
-        return bad
-    write_table(clean, f"{database}.payroll_clean", location=location)
-    write_table(bad, f"{database}.payroll_quarantine", location=location)
-    return spark.table(f"{database}.payroll_quarantine")
+    tagged = quarantine_reasons(store.payroll, release_periods(store.releases))
+    if database is not None:
+        checkpoint_dir(spark)
+        tagged = tagged.checkpoint(eager=True)  # both tables come from one reading of the amounts
+        clean = derive_columns(
+            tagged.where(F.size("reasons") == 0), {"cpf": digits_only("cpf"), "nome_arquivo": F.col("file_name")}
+        )
+        write_partitioned_table(
+            clean.select(*PAYROLL.table_columns), f"{database}.{PAYROLL.table}", cluster_by="cpf", location=location
+        )
+    bad = tagged.select(
+        "release_id", "file_name", "id_servidor_portal", "ano", "mes", F.explode("reasons").alias("reason")
+    )
+    return bad if database is None else write_table(bad, f"{database}.payroll_quarantine")
 
 
 _ANY_BAD_SQL = " OR ".join(f"({c} IS NOT NULL AND {money_sql(c)} IS NULL)" for c in MONEY_COLUMNS)

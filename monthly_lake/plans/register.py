@@ -12,9 +12,11 @@ from pyspark.sql.window import Window
 
 from monthly_lake.functions.dates import parse_br_date
 from monthly_lake.functions.text import digits_only
+from monthly_lake.operators.tables import in_partitions, overwrite_partitions, write_partitioned_table
 from monthly_lake.plans.current import current_register
 from monthly_lake.plans.sqlparts import CURRENT_REGISTER_CTE, REGISTER_COLUMNS, digits_sql
-from monthly_lake.sources.lines import LineStore
+from monthly_lake.session import checkpoint_dir
+from monthly_lake.sources.lines import LineStore, real_releases
 
 DATE_COLUMNS = (
     "data_aposentadoria",
@@ -289,16 +291,6 @@ def register_link_history(spark: SparkSession, source: str) -> DataFrame:
     return link_versions(link_states(current_register(LineStore(spark, source))))
 
 
-def store_link_history(spark: SparkSession, source: str, table: str, location: str | None = None) -> DataFrame:
-    """Save the link history as ``table``, keyed by link and valid_from and partitioned by ``state``
-    ('closed' / 'open'), the layout that ``save_link_history_month`` then extends month by month."""
-    from monthly_lake.operators.tables import write_partitioned_table
-
-    history = register_link_history(spark, source)
-    state = F.when(F.col("is_current"), "open").otherwise("closed").alias("state")
-    return write_partitioned_table(history.select("*", state), table, ("state",), location=location)
-
-
 REGISTER_LINK_HISTORY_SQL = f"""WITH {CURRENT_REGISTER_CTE},
 sets AS (SELECT DISTINCT period, id_servidor_portal, matricula, codigo_org_lotacao, codigo_uorg_lotacao,
                 situacao_vinculo, jornada_de_trabalho FROM cur_reg),
@@ -359,83 +351,108 @@ DIGITS_OF_IDS_SQL = f"""WITH v AS (SELECT cpf AS value FROM register_lines WHERE
 SELECT value, {digits_sql('value')} AS digits FROM v"""
 
 
-# ---------------------------------------------------------------- link history, month by month
+# ---------------------------------------------------------------- link history, stored and kept up month by month
 
+HISTORY_COLUMNS = (*LINK, *TRACKED, "valid_from", "valid_to", "is_current", "closed_in")
+# Value of ``closed_in`` in the rows that remember links with two attribute sets in one month.
+LEFT_OUT = "left out"
 
-def _link_match(left: DataFrame, right: DataFrame) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in LINK]
+LINK_HISTORY_WITH_CLOSING_MONTH_SQL = f"""SELECT *, lead(valid_from) OVER (
+  PARTITION BY id_servidor_portal, matricula ORDER BY valid_from) AS closed_in FROM ({REGISTER_LINK_HISTORY_SQL})"""
 
 
-def update_link_history(history: DataFrame, month_rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one new month of register rows (later than every month in ``history``) to a link history.
+def without_links(df: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose link is not in ``links``, a NULL employee number being a value."""
+    listed = links.select(*[F.col(c).alias(f"_{c}") for c in LINK])
+    return df.join(listed, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINK], "left_anti")
 
-    Returns (versions closed by this month, every open version after it, links to remove because they hold
-    two attribute sets in the new month). Closed versions of earlier months are never touched, except for
-    removed links. Applying months one by one gives the same history as ``link_versions`` over all months.
-    """
-    sets = month_rows.select("period", *LINK, *TRACKED).distinct()
-    counts = sets.groupBy(*LINK).agg(F.count(F.lit(1)).alias("_n"))
-    purge = counts.where("_n > 1").select(*LINK)
-    states = sets.join(counts.where("_n = 1").select(*LINK), [sets[c].eqNullSafe(counts[c]) for c in LINK], "left_semi")
-    open_ = history.where(F.col("is_current")).alias("o")
-    new = states.alias("n")
-    both = open_.join(new, _link_match(open_, new), "full")
-    same = F.lit(True)
-    for c in TRACKED:
-        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-    has_old, has_new = F.col("o.valid_from").isNotNull(), F.col("n.period").isNotNull()
-    link_cols = [F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c) for c in LINK]
-    closed = both.where(has_old & has_new & ~same).select(
-        *[F.col(f"o.{c}").alias(c) for c in LINK], *[F.col(f"o.{c}").alias(c) for c in TRACKED],
-        F.col("o.valid_from"), F.col("o.valid_to"), F.lit(False).alias("is_current"),
-    )
-    kept_open = both.where(has_old & ~has_new).select(
-        *[F.col(f"o.{c}").alias(c) for c in LINK], *[F.col(f"o.{c}").alias(c) for c in TRACKED],
-        F.col("o.valid_from"), F.col("o.valid_to"), F.lit(True).alias("is_current"),
-    )
-    extended = both.where(has_old & has_new & same).select(
-        *link_cols, *[F.col(f"o.{c}").alias(c) for c in TRACKED],
-        F.col("o.valid_from"), F.col("n.period").alias("valid_to"), F.lit(True).alias("is_current"),
-    )
-    opened = both.where(has_new & (~has_old | ~same)).select(
-        *link_cols, *[F.col(f"n.{c}").alias(c) for c in TRACKED],
-        F.col("n.period").alias("valid_from"), F.col("n.period").alias("valid_to"), F.lit(True).alias("is_current"),
-    )
-    open_all = kept_open.unionByName(extended).unionByName(opened)
 
-    def without_purged(df: DataFrame) -> DataFrame:
-        return df.join(purge, _link_match(df, purge), "left_anti")
+def _left_out_rows(links: DataFrame) -> DataFrame:
+    nothing = {c: F.lit(None).cast("string") for c in (*TRACKED, "valid_from", "valid_to")}
+    marks = links.distinct().withColumns({**nothing, "is_current": F.lit(False), "closed_in": F.lit(LEFT_OUT)})
+    return marks.select(*HISTORY_COLUMNS)
+
+
+def _ambiguous(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("period", *LINK).count().where("count > 1").select(*LINK)
+
 
-    return without_purged(closed), without_purged(open_all), purge
+def stored_link_history(spark: SparkSession, table: str) -> DataFrame:
+    """The versions in a stored history, each with the month whose lines closed it (NULL while current)."""
+    return spark.table(table).where(~F.col("closed_in").eqNullSafe(F.lit(LEFT_OUT))).select(*HISTORY_COLUMNS)
 
 
-def empty_link_history(spark: SparkSession) -> DataFrame:
-    cols = ", ".join(f"{c} string" for c in (*LINK, *TRACKED, "valid_from", "valid_to"))
-    return spark.createDataFrame([], f"{cols}, is_current boolean")
+def start_link_history(reg: DataFrame, table: str, location: str | None = None) -> DataFrame:
+    """Store the history of all months in ``reg`` at once, for ``add_link_history_month`` to continue.
+
+    The table is partitioned by the month that closed a version, so a new month adds a partition of closed versions
+    and rewrites only the one of current versions.
+    """
+    following = Window.partitionBy(*LINK).orderBy("valid_from")
+    versions = link_versions(link_states(reg)).withColumn("closed_in", F.lead("valid_from").over(following))
+    left_out = _left_out_rows(_ambiguous(reg.select("period", *LINK, *TRACKED).distinct()))
+    return write_partitioned_table(versions.unionByName(left_out), table, ("closed_in",), location=location)
 
 
-def save_link_history_month(spark: SparkSession, table: str, month_rows: DataFrame, location: str | None = None) -> DataFrame:
-    """Apply one month to the stored history ``table``, partitioned by ``state`` ('closed' / 'open').
+def add_link_history_month(spark: SparkSession, table: str, month_rows: DataFrame, period: str) -> None:
+    """Apply the register rows of ``period``, a month later than all before it, to the stored history.
 
-    Newly closed versions are appended to the closed partition (earlier files untouched); the open partition,
-    one row per link, is rewritten. Only a link that becomes ambiguous forces a rewrite of closed versions.
+    Links with the same attributes as in their current version extend it; others close it and open a new one. A
+    link with two attribute sets in the month loses all its versions and never returns. Everything appears in one
+    step, so a month that stopped is simply applied again, and a month that is in the history changes nothing.
     """
-    from monthly_lake.operators.tables import overwrite_partitions, write_partitioned_table
-
-    state = F.when(F.col("is_current"), "open").otherwise("closed").alias("state")
-    if not spark.catalog.tableExists(table):
-        closed, open_all, _ = update_link_history(empty_link_history(spark), month_rows)
-        both = closed.unionByName(open_all)
-        return write_partitioned_table(both.select("*", state), table, ("state",), location=location)
-    stored = spark.table(table).drop("state")
-    closed, open_all, purge = update_link_history(stored, month_rows)
-    closed, open_all = closed.checkpoint(eager=True), open_all.checkpoint(eager=True)
-    if purge.limit(1).count():
-        old_closed = stored.where(~F.col("is_current"))
-        old_closed = old_closed.join(purge, _link_match(old_closed, purge), "left_anti")
-        closed = old_closed.unionByName(closed).checkpoint(eager=True)
-        overwrite_partitions(spark, table, closed.select("*", state), spark.createDataFrame([("closed",)], "state string"), ("state",))
-    elif closed.limit(1).count():
-        closed.select("*", state).write.insertInto(table)
-    parts = spark.createDataFrame([("open",)], "state string")
-    return overwrite_partitions(spark, table, open_all.select("*", state), parts, ("state",))
+    stored = spark.table(table).select(*HISTORY_COLUMNS)
+    current = stored.where("closed_in IS NULL")
+    latest = current.agg(F.max("valid_to")).first()[0]
+    if latest is not None and latest >= period:
+        return
+    closed = stored.where(F.col("closed_in") != LEFT_OUT)
+    known = stored.where(F.col("closed_in") == LEFT_OUT)
+    sets = without_links(month_rows.select("period", *LINK, *TRACKED).distinct(), known)
+    removed = _ambiguous(sets).checkpoint(eager=True)
+    opened = without_links(sets, removed).withColumns(
+        {"valid_from": F.col("period"), "valid_to": F.col("period"), "is_current": F.lit(True), "closed_in": F.lit(None).cast("string")}
+    )
+    # Each link has at most two rows here: its current version and the new month.
+    both = without_links(current, removed).unionByName(opened.select(*HISTORY_COLUMNS))
+    in_order = Window.partitionBy(*LINK).orderBy("valid_from")
+    attributes = F.struct(*TRACKED)
+    both = both.select(
+        "*",
+        F.lead("valid_from").over(in_order).isNotNull().alias("_followed"),
+        attributes.eqNullSafe(F.lead(attributes).over(in_order)).alias("_goes_on"),
+        attributes.eqNullSafe(F.lag(attributes).over(in_order)).alias("_is_more_of_the_same"),
+    )
+    ends = F.col("_followed") & ~F.col("_goes_on")
+    content = both.where(~F.col("_is_more_of_the_same")).withColumns(
+        {
+            "valid_to": F.when(F.col("_goes_on"), F.lit(period)).otherwise(F.col("valid_to")),
+            "is_current": ~ends,
+            "closed_in": F.when(ends, F.lit(period)),
+        }
+    ).select(*HISTORY_COLUMNS)
+    changed = [(None,), (period,)]
+    if not removed.isEmpty():
+        listed = removed.select(*[F.col(c).alias(f"_{c}") for c in LINK])
+        same_link = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINK]
+        months = [tuple(r) for r in closed.join(listed, same_link, "left_semi").select("closed_in").distinct().collect()]
+        changed += [*months, (LEFT_OUT,)]
+        kept = without_links(in_partitions(closed, months, ("closed_in",)), removed)
+        content = content.unionByName(kept).unionByName(known).unionByName(_left_out_rows(removed))
+    overwrite_partitions(spark, table, content, changed, ("closed_in",))
+
+
+def keep_link_history(
+    spark: SparkSession, source: str, table: str, location: str | None = None, one_by_one: int | None = None
+) -> DataFrame:
+    """Store the link history of all published months; the last ``one_by_one`` months (all by default) are applied
+    as they would arrive, one after another."""
+    checkpoint_dir(spark)
+    store = LineStore(spark, source)
+    reg = current_register(store)
+    periods = sorted(r.period for r in real_releases(store.releases).select("period").distinct().collect())
+    first = 0 if one_by_one is None else max(len(periods) - one_by_one, 0)
+    start_link_history(reg.where(F.col("period").isin(periods[:first])), table, location)
+    for period in periods[first:]:
+        add_link_history_month(spark, table, reg.where(F.col("period") == period), period)
+    return stored_link_history(spark, table)
