@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthly_lake.operators.transforms import rename_columns
-from monthly_lake.plans.loads import FILE_COL, with_source_file
 from monthly_lake.session import checkpoint_dir
-from monthly_lake.sources.csv_scan import scan_family
+from monthly_lake.sources.csv_scan import FILE_COL, scan_family
 from monthly_lake.specs import SPECS
 
 
@@ -20,7 +19,7 @@ def reconcile_landing(spark: SparkSession, landing_root: str, database: str) ->
     """
     parts = []
     for spec in SPECS:
-        scanned = rename_columns(with_source_file(scan_family(spark, landing_root, spec)), spec.rename)
+        scanned = rename_columns(scan_family(spark, landing_root, spec), spec.rename)
         landed = scanned.groupBy(F.col(FILE_COL).alias("nome_arquivo")).agg(
             F.count(F.lit(1)).alias("landed_rows"),
             F.count(F.when(F.col("cpf").isNull(), 1)).alias("null_cpf"),
