@@ -85,6 +85,29 @@ def test_repeated_passages_go_but_for_their_first_place(spark, nothing):
     assert drop_repeated_lines(nothing, ["doc_id"]).count() == 0
 
 
+def test_repeated_passages_go_from_inside_longer_paragraphs(spark):
+    passage = "It rained all night. Nobody slept! Was the bridge still there?"
+    long = " ".join(f"word{k}" for k in range(30)) + "."
+    texts = [
+        (1, f"A first text. {passage} It was."),
+        (2, f"Title\nAnother beginning. {passage} And another end.\nLast line"),
+        (3, f"Title\n{passage} The rest."),
+        (4, long),
+        (5, f"Short. {long}"),
+        (6, "Short.  Nobody slept! "),
+    ]
+    found = drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), ["doc_id"])
+    got = {r.doc_id: (r.text, r.n_removed) for r in found.select("doc.doc_id", "text", "n_removed").collect()}
+    assert got == {
+        1: (texts[0][1], 0),
+        2: ("Title\nAnother beginning. And another end.\nLast line", 3),
+        3: ("Title\nThe rest.", 3),
+        4: (long, 0),
+        5: ("Short.", 1),
+        6: (texts[5][1], 0),
+    }
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark, docs, nothing):
     random = np.random.default_rng(5)
     words = [f"w{k}" for k in range(50)]
