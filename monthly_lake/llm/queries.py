@@ -20,7 +20,7 @@ from monthly_lake.llm.tokens import tokenize_to_files
 from monthly_lake.llm.url_filter import filter_urls
 
 #: Share of tokens that each language is to have in a training corpus.
-LANGUAGE_TARGETS = {"en": 0.6, "de": 0.15, "es": 0.1, "fr": 0.15}
+LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 #: Host, path and verdict of the listed parts of the web.
 URL_RULES = [

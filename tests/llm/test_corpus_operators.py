@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from monthly_lake.llm import embedding_dedup, hidden_markov, mixing, pieces, quality, simhash, token_files, tokens, url_filter
 from monthly_lake.llm.exact_dedup import find_copies, without_copies
 from monthly_lake.llm.line_dedup import drop_repeated_lines
-from monthly_lake.llm.queries import tokenizer_file
+from monthly_lake.llm.queries import LANGUAGE_TARGETS, language_mix, tokenizer_file
 
 DOCS = "doc_id long, text string, row string, kept string, score string"
 LONG = " ".join(f"word{n % 977}x{n % 31}" for n in range(40_000))
@@ -199,6 +199,17 @@ def test_rates_meet_the_target_weights(spark, docs, nothing):
     assert mixing.mix_to_targets(nothing, labelled, {"en": 1.0, "de": 1.0}, ["doc_id"]).count() == 0
 
 
+def test_drawn_corpus_moves_to_the_language_targets(spark, sf001):
+    found = language_mix(spark, sf001).select("n_tokens", "copies", F.explode("domains").alias("d"))
+    tokens = F.col("n_tokens") * F.col("d.share")
+    sums = found.groupBy("d.domain").agg(F.sum(tokens).alias("own"), F.sum(tokens * F.col("copies")).alias("drawn")).collect()
+    own, drawn = (sum(r[name] for r in sums) for name in ("own", "drawn"))
+    for r in sums:
+        target = LANGUAGE_TARGETS[r.domain]
+        assert abs(r.own / own - target) > 0.03 and abs(r.drawn / drawn - target) < abs(r.own / own - target), r
+    assert sum(abs(r.drawn / drawn - LANGUAGE_TARGETS[r.domain]) for r in sums) < 0.1
+
+
 def test_pieces_come_in_order_of_cost_and_decode(spark, docs, nothing):
     model = pieces.load_pieces(tokenizer_file("piece_bpe_32k.model"))
 
