@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables ``documents``, ``labels``, ``embeddings`` and ``pages`` of a folder."""
+"""The corpus operators applied to the corpus tables of a folder: ``documents``, ``labels``, ``embeddings`` and others."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthly_lake.llm.centroids import cluster_vectors
 from monthly_lake.llm.embedding_dedup import find_near_vectors
 from monthly_lake.llm.exact_dedup import find_copies
 from monthly_lake.llm.hidden_markov import score_texts
+from monthly_lake.llm.languages import detect_languages, learn_languages
 from monthly_lake.llm.line_dedup import drop_repeated_lines
 from monthly_lake.llm.mixing import mix_to_targets
 from monthly_lake.llm.pieces import encode_texts
 from monthly_lake.llm.quality import fit_rules, score_quality
+from monthly_lake.llm.ranked_search import rank_documents
 from monthly_lake.llm.simhash import find_near_copies
 from monthly_lake.llm.tokens import tokenize_to_files
 from monthly_lake.llm.url_filter import filter_urls
@@ -119,3 +122,22 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = score_texts(docs, fold(F.col("doc_id"), 7) == 2, ["doc_id"])
     return found.select("doc.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the declared ones of four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    found = detect_languages(docs, learn_languages(docs.where(~held_out)), ["doc_id"])
+    return found.select("doc.doc_id", (fold(F.col("doc.doc_id"), 5) == 0).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 parts, after ten rounds with eight centroids."""
+    found = cluster_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"), ["vec_id"])
+    return found.select("doc.vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, where its text may have come from."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
