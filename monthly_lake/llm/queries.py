@@ -114,7 +114,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The place, length and checksum of every document in packed token files, read back from them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return tokenize_to_files(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, any_case=True)
+    return tokenize_to_files(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, any_case=True, signs_apart=True)
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,14 @@ def _unpack(packed: np.ndarray, width: int) -> np.ndarray:
     return values & np.uint64((1 << width) - 1)
 
 
+def _exception_bytes(starts: np.ndarray, widths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where, for blocks at ``starts``, the four bytes of each exception's high bits and the byte of its place are."""
+    block = np.repeat(np.arange(len(counts)), counts)
+    nth = np.arange(len(block)) - np.repeat(np.cumsum(counts) - counts, counts)
+    first = (starts + BLOCK * widths // 8)[block]
+    return (first + 4 * nth)[:, None] + np.arange(4), first + 4 * counts[block] + nth
+
+
 class TokenFileWriter:
     """Writes one file; memory holds a batch of blocks and the indexes."""
 
@@ -98,21 +106,20 @@ class TokenFileWriter:
         high = bits > width[:, None]
         index = np.zeros(blocks, dtype=INDEX)
         index["low"], index["width"], index["exceptions"] = low, width, high.sum(axis=1)
-        packed: list[bytes] = [b""] * blocks
-        for w in np.unique(width):
-            rows = np.flatnonzero(width == w)
-            kept = values[rows] & np.uint64((1 << int(w)) - 1)
-            for row, data in zip(rows, _pack(kept, int(w)), strict=True):
-                packed[row] = data.tobytes()
-        over = (values >> width[:, None].astype(np.uint64)).astype("<u4")
-        for row in np.flatnonzero(index["exceptions"]):
-            places = np.flatnonzero(high[row])
-            packed[row] += over[row, places].tobytes() + places.astype(np.uint8).tobytes()
-        sizes = np.array([len(p) for p in packed])
-        index["start"] = self._at + np.concatenate(([0], np.cumsum(sizes)[:-1]))
-        self._at += int(sizes.sum())
+        widths, counts = width.astype(np.int64), index["exceptions"].astype(np.int64)
+        starts = np.append(0, np.cumsum(BLOCK * widths // 8 + 5 * counts))
+        data = np.zeros(starts[-1], np.uint8)
+        for w in np.unique(widths):
+            rows = np.flatnonzero(widths == w)
+            data[starts[rows, None] + np.arange(BLOCK * w // 8)] = _pack(values[rows] & np.uint64((1 << int(w)) - 1), int(w))
+        block, place = np.nonzero(high)
+        over = (values[block, place] >> widths[block].astype(np.uint64)).astype("<u4")
+        highs, places = _exception_bytes(starts[:-1], widths, counts)
+        data[highs], data[places] = over.view(np.uint8).reshape(-1, 4), place
+        index["start"] = self._at + starts[:-1]
+        self._at += len(data)
         self._index.append(index)
-        self._out.write(b"".join(packed))
+        self._out.write(data)
 
     def close(self) -> None:
         self._flush(last=True)
@@ -156,11 +163,10 @@ def _read_blocks(file, index: np.ndarray, ends: np.ndarray) -> np.ndarray:
         rows = np.flatnonzero(index["width"] == width)
         packed = data[starts[rows, None] + np.arange(BLOCK * int(width) // 8)]
         values[rows] = _unpack(packed, int(width))
-    for row in np.flatnonzero(index["exceptions"]):
-        n, width = int(index["exceptions"][row]), int(index["width"][row])
-        at = starts[row] + BLOCK * width // 8
-        over = data[at : at + 4 * n].copy().view("<u4").astype(np.uint64)
-        values[row, data[at + 4 * n : at + 5 * n]] |= over << np.uint64(width)
+    widths, counts = index["width"].astype(np.int64), index["exceptions"].astype(np.int64)
+    highs, places = _exception_bytes(starts, widths, counts)
+    over, block = data[highs].view("<u4").reshape(-1).astype(np.uint64), np.repeat(np.arange(len(index)), counts)
+    values[block, data[places]] |= over << widths[block].astype(np.uint64)
     return (values + index["low"][:, None]).astype("<u4").reshape(-1)
 
 

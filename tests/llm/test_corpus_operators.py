@@ -244,6 +244,21 @@ def test_token_files_return_what_was_written(tmp_path):
     assert all(np.array_equal(a, b) for (_, a), (_, b) in zip(found, written, strict=True))
 
 
+def test_words_encode_as_in_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    parts = ["a", "B", "é", "É", "e\u0301", "'s", "'T", "'re", "'", "’", "...", ".", ",", "!?", "1", "23", "٣", "ß", "İ", "Σ", "\u00a0", "\x1c", "\x85"]
+    parts += ["<|endoftext|>", "<|", "|>", "the", "Word", " ", " ", "\n", "日本", "🙂", "\u200d", "_", "-", '"', "\x00", "\x7f", "½", "ª", "×", "</w>"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(parts, rng.integers(1, 14))) for _ in range(5000)]
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 2000)
+    expected = [code.ids for code in Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)]
+    for signs_apart in (False, True):
+        encoder = tokens.WordEncoder(path, True, signs_apart)
+        assert [encoder.encode(text).tolist() for text in texts] == expected
+
+
 def test_token_files_hold_the_corpus_in_order(docs, nothing):
     from tokenizers import Tokenizer
 
