@@ -45,7 +45,7 @@ class WordIds(dict):
         if apart and not word.translate(None, PLAIN_BYTES):
             tokens = self._tokenizer.model.tokenize(word.decode().translate(self._written))
             ids = array("I", [token.id for token in tokens]).tobytes()
-        elif len(core) < len(word) and core.decode()[-1:].isalnum():
+        elif len(core) < len(word) and core.decode()[-1:].lower().isalnum():  # of some letters, a mark is split off
             ids = self[core] + self[word[len(core) :]]
         else:
             ids = array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
