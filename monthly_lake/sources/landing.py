@@ -59,6 +59,52 @@ def _temp_name(path: str) -> str:
     return f"{folder}/.{name}.landing"
 
 
+def _note_name(path: str) -> str:
+    """Where a landed file's note is; readers of tables skip folders with such a name."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_line_breaks/{name}"
+
+
+class LandingFile:
+    """A text file written under a temporary name, and renamed into place when it is closed.
+
+    A note on it holds its size and whether a quoted value runs over a line, so that loads know, without reading it,
+    whether it can be split.
+    """
+
+    def __init__(self, fs, path: str):
+        fs.create_dir(path.rpartition("/")[0], recursive=True)
+        self._fs, self._path, self._out = fs, path, fs.open_output_stream(_temp_name(path))
+        self._quoted, self._line_breaks, self._size = False, False, 0
+
+    def write(self, text: str) -> None:
+        data = text.encode("utf-8")
+        self._out.write(data)
+        self._size += len(data)
+        between = data.split(b'"')
+        quoted = between[1 - self._quoted :: 2]  # a doubled quote leaves and enters a value again
+        self._line_breaks = self._line_breaks or any(b"\n" in part for part in quoted)
+        self._quoted ^= len(between) % 2 == 0
+
+    def close(self) -> None:
+        self._out.close()
+        note_path = _note_name(self._path)
+        self._fs.create_dir(note_path.rpartition("/")[0], recursive=True)
+        with self._fs.open_output_stream(note_path) as note:
+            note.write(f"{self._size} {int(self._line_breaks)}".encode())
+        self._fs.move(_temp_name(self._path), self._path)
+
+
+def noted_line_breaks(fs, path: str) -> bool | None:
+    """Whether values of the landed file hold line breaks; None without a note on it as it is now."""
+    try:
+        with fs.open_input_stream(_note_name(path)) as note:
+            size, line_breaks = note.read().split()
+    except FileNotFoundError:
+        return None
+    return line_breaks == b"1" if int(size) == fs.get_file_info(path).size else None
+
+
 def write_text_files(
     df: DataFrame,
     root: str,
@@ -88,18 +134,14 @@ def write_text_files(
             if state["stream"] is None:
                 return
             state["stream"].close()
-            final = f"{base}/{state['path']}"
-            fs.move(_temp_name(final), final)
             done.append((state["path"], state["lines"], state["chars"], None))
             state["stream"] = None
 
         def open_(path, header):
-            final = f"{base}/{path}"
-            fs.create_dir(final.rpartition("/")[0], recursive=True)
-            state.update(path=path, stream=fs.open_output_stream(_temp_name(final)), lines=0, chars=0)
+            state.update(path=path, stream=LandingFile(fs, f"{base}/{path}"), lines=0, chars=0)
             if header is not None:
                 text = header + "\n"
-                state["stream"].write(text.encode("utf-8"))
+                state["stream"].write(text)
                 state["chars"] += len(text)
 
         for pdf in batches:
@@ -114,7 +156,7 @@ def write_text_files(
                     open_(path, headers.get(pdf[header_col].iloc[a]) if header_col else None)
                 chunk = pdf[line_col].iloc[a:b]
                 text = "\n".join(chunk.tolist()) + "\n"
-                state["stream"].write(text.encode("utf-8"))
+                state["stream"].write(text)
                 state["lines"] += b - a
                 state["chars"] += len(text)
             if done:
@@ -140,12 +182,10 @@ def land_text_entries(df: DataFrame, root: str, path_col: str = "path", text_col
         for pdf in batches:
             out = []
             for path, text in zip(pdf[path_col], pdf[text_col]):
-                final = f"{base}/{path}"
                 try:
-                    fs.create_dir(final.rpartition("/")[0], recursive=True)
-                    with fs.open_output_stream(_temp_name(final)) as s:
-                        s.write(text.encode("utf-8"))
-                    fs.move(_temp_name(final), final)
+                    file = LandingFile(fs, f"{base}/{path}")
+                    file.write(text)
+                    file.close()
                     out.append((path, 0, len(text), None))
                 except Exception as exc:
                     out.append((path, 0, None, f"{type(exc).__name__}: {exc}"))

@@ -19,7 +19,6 @@ class DatasetSpec:
     digit_columns: tuple[str, ...] = ()
     money_columns: tuple[str, ...] = ()
     period_from_file: bool = False
-    multiline: bool = False
 
     @property
     def raw_header(self) -> list[str]:
@@ -33,6 +32,11 @@ class DatasetSpec:
     def rename(self) -> dict[str, str]:
         return dict(self.mapping)
 
+    @property
+    def key_header(self) -> str:
+        """The raw name of the column without which no row is kept."""
+        return next(raw for raw, name in self.mapping if name == "cpf")
+
     @property
     def glob(self) -> str:
         return f"*_{self.suffix}"
@@ -169,7 +173,6 @@ REMARKS = DatasetSpec(
     suffix="Observacoes.csv",
     mapping=REMARKS_MAPPING,
     digit_columns=("cpf",),
-    multiline=True,
 )
 
 PAYROLL = DatasetSpec(

@@ -21,10 +21,13 @@ from monthly_lake.plans import loads
 from monthly_lake.plans.incremental import merge_landed_files
 from monthly_lake.plans.ingest import header_check, periodic_refresh
 from monthly_lake.sources.csv_scan import (
+    FILE_COL,
     csv_glob_scan,
     csv_infer_scan,
+    file_layouts,
     files_with_line_breaks,
     landed_family_files,
+    scan_family,
     with_source_file,
 )
 from monthly_lake.sources.landing import csv_line, header_line, land_text_entries, write_text_files
@@ -99,6 +102,46 @@ def test_swapped_columns_fail_the_scan(spark, scratch):
         csv_glob_scan(spark, scratch, REMARKS.suffix).collect()
 
 
+def test_loads_bind_values_by_each_files_own_header(spark, scratch):
+    # Made-up remarks files: usual columns, reversed ones, one column less and one more, an empty file.
+    _write(os.path.join(scratch, "2023/01/202301_Observacoes.csv"), "ANO;MES;Id_SERVIDOR_PORTAL;NOME;CPF;OBSERVACAO\n2023;01;1;A;***.1;x\n")
+    _write(os.path.join(scratch, "2023/02/202302_Observacoes.csv"), 'OBSERVACAO;CPF;NOME;Id_SERVIDOR_PORTAL;MES;ANO\n"y\n;z";***.2;B;2;02;2023\n')
+    _write(os.path.join(scratch, "2023/03/202303_Observacoes.csv"), "\ufeffANO;MES;Id_SERVIDOR_PORTAL;CPF;OBSERVACAO;NOVA\r\n2023;03;3000000000;***.3;w;n\r\n")
+    _write(os.path.join(scratch, "2023/04/202304_Observacoes.csv"), "")
+    names = ["ano", "mes", "id_servidor_portal", "nome", "cpf", "observacao", "NOVA", "nome_arquivo"]
+    expected = [
+        ("2023", "01", "1", "A", "1", "x", None, "202301_Observacoes.csv"),
+        ("2023", "02", "2", "B", "2", "y\n;z", None, "202302_Observacoes.csv"),
+        ("2023", "03", "3000000000", None, "3", "w", "n", "202303_Observacoes.csv"),
+    ]
+    assert sorted(tuple(r) for r in loads.cleaned_scan(spark, scratch, REMARKS).select(*names).collect()) == expected
+    typed = loads.cleaned_scan(spark, scratch, REMARKS, infer_schema=True)
+    assert dict(typed.dtypes) | {"ano": "int", "mes": "int", "id_servidor_portal": "bigint", "nome": "string"} == dict(typed.dtypes)
+    assert sorted(r.id_servidor_portal for r in typed.collect()) == [1, 2, 3_000_000_000]
+    _write(os.path.join(scratch, "2023/05/202305_Observacoes.csv"), "ANO;MES;cpf\n2023;05;***.4\n")
+    with pytest.raises(ValueError, match="without the column CPF.*202305"):
+        loads.cleaned_scan(spark, scratch, REMARKS)
+
+
+def test_whole_numbers_above_32_bits_are_inferred(spark, scratch):
+    # A made-up file with an id that needs 64 bits.
+    _write(os.path.join(scratch, "2023/01/202301_Observacoes.csv"), "ANO;Id_SERVIDOR_PORTAL\n2023;3000000000\n2023;7\n")
+    assert [tuple(r) for r in csv_infer_scan(spark, scratch, REMARKS.suffix).collect()] == [(2023, 3_000_000_000), (2023, 7)]
+
+
+def test_landing_notes_line_breaks(spark, scratch):
+    # Made-up texts; the last has a doubled quote and a line break between values only.
+    texts = {"a": 'x;"1\n2"\n', "b": 'x;"12"\ny;z\n', "c": '"x""";1\n2;"y"\n'}
+    rows = [(f"2023/01/{name}_Observacoes.csv", text) for name, text in texts.items()]
+    land_text_entries(spark.createDataFrame(rows, "path string, text string"), scratch).collect()
+    paths = landed_family_files(spark, scratch, REMARKS.suffix)
+    assert [layout.line_breaks for _, layout in sorted(file_layouts(spark, paths).items())] == [True, False, False]
+    assert files_with_line_breaks(spark, paths) == set(paths[:1])
+    # A file changed since is searched again.
+    _write(os.path.join(scratch, "2023/01/b_Observacoes.csv"), 'x;"1\n\n2"\n')
+    assert [layout.line_breaks for _, layout in sorted(file_layouts(spark, paths).items())] == [True, True, False]
+
+
 def test_register_period_from_file_name(spark, scratch):
     # A made-up register line, written under several file names.
     header = header_line(REGISTER.raw_header) + "\n"
@@ -205,6 +248,8 @@ def test_register_values_keep_their_line_breaks(spark, scratch):
     assert files_with_line_breaks(spark, paths) == {p for p in paths if "202301" in p}
     got = loads.cleaned_scan(spark, scratch, REGISTER).select("nome", "mes", "diploma_ingresso_servico_publico").collect()
     assert sorted(tuple(r) for r in got) == [("B", "01", "x"), ('C;"c"', "02", "x"), ("linha 1\nlinha 2", "01", "x")]
+    records = scan_family(spark, scratch, REGISTER).groupBy(FILE_COL).count().collect()
+    assert {tuple(r) for r in records} == {("202301_Cadastro.csv", 2), ("202302_Cadastro.csv", 1)}
 
 
 def test_merge_tells_files_of_one_name_in_two_folders_apart(spark, scratch):
