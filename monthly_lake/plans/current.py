@@ -6,6 +6,8 @@ distinct lines (an exact repeat counts once); the register is taken from each pe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,13 @@ def current_payroll(store: LineStore) -> DataFrame:
     return with_parsed_money(current_lines(lines, store.releases, distinct=True))
 
 
-def current_register(store: LineStore) -> DataFrame:
-    """Current register rows from each period's own ``<period>_Cadastro.csv`` file, id present."""
-    lines = current_lines(store.register, store.releases, distinct=False)
+def current_register(store: LineStore, release_ids: Sequence[int] | None = None) -> DataFrame:
+    """Current register rows from each period's own ``<period>_Cadastro.csv`` file, id present.
+
+    ``release_ids`` reads the rows of those releases alone; the filter reaches the scan.
+    """
+    register = store.register if release_ids is None else store.register.where(F.col("release_id").isin(list(release_ids)))
+    lines = current_lines(register, store.releases, distinct=False)
     return lines.where(
         (F.col("file_name") == F.concat(F.col("period"), F.lit("_Cadastro.csv")))
         & F.col("id_servidor_portal").isNotNull()

@@ -16,7 +16,7 @@ from monthly_lake.operators.tables import in_partitions, overwrite_partitions, w
 from monthly_lake.plans.current import current_register
 from monthly_lake.plans.sqlparts import CURRENT_REGISTER_CTE, REGISTER_COLUMNS, digits_sql
 from monthly_lake.session import checkpoint_dir
-from monthly_lake.sources.lines import LineStore, real_releases
+from monthly_lake.sources.lines import LineStore, current_releases
 
 DATE_COLUMNS = (
     "data_aposentadoria",
@@ -449,10 +449,9 @@ def keep_link_history(
     as they would arrive, one after another."""
     checkpoint_dir(spark)
     store = LineStore(spark, source)
-    reg = current_register(store)
-    periods = sorted(r.period for r in real_releases(store.releases).select("period").distinct().collect())
-    first = 0 if one_by_one is None else max(len(periods) - one_by_one, 0)
-    start_link_history(reg.where(F.col("period").isin(periods[:first])), table, location)
-    for period in periods[first:]:
-        add_link_history_month(spark, table, reg.where(F.col("period") == period), period)
+    months = sorted((r.period, r.release_id) for r in current_releases(store.releases).collect())
+    first = 0 if one_by_one is None else max(len(months) - one_by_one, 0)
+    start_link_history(current_register(store, [release_id for _, release_id in months[:first]]), table, location)
+    for period, release_id in months[first:]:
+        add_link_history_month(spark, table, current_register(store, [release_id]), period)
     return stored_link_history(spark, table)
