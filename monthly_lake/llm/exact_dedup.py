@@ -33,18 +33,18 @@ def _indexed(docs: DataFrame, index: str, carry: list[str], buckets: int) -> tup
             f"CREATE TABLE {index} (text_sha256 STRING, doc_id {docs.schema['doc_id'].dataType.simpleString()}) USING parquet "
             f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS"
         )
-    known = spark.table(index)
-    fresh = staged(groups.join(known, "text_sha256", "left_anti"), "new-digests")
-    again = groups.join(known, "text_sha256").select(
+    groups = staged(groups, "digest-groups")
+    new = groups.join(spark.table(index).hint("merge"), "text_sha256", "left_anti")
+    new = staged(new.select("text_sha256", F.col("keep_id").alias("doc_id")), "new-digests").repartition(buckets, "text_sha256")
+    new.write.format("parquet").mode("append").bucketBy(buckets, "text_sha256").sortBy("text_sha256").saveAsTable(index)
+    # Whatever stays is what the index records, whether it was there before or is new.
+    judged = groups.join(spark.table(index).hint("merge"), "text_sha256").select(
         "text_sha256",
         F.col("doc_id").alias("keep_id"),
         F.when(F.col("doc_id").eqNullSafe(F.col("keep_id")), F.col("keep_row")).alias("keep_row"),
         "group_size",
     )
-    groups = staged(fresh.unionByName(again), "digest-groups")
-    new = fresh.select("text_sha256", F.col("keep_id").alias("doc_id")).repartition(buckets, "text_sha256")
-    new.write.format("parquet").mode("append").bucketBy(buckets, "text_sha256").sortBy("text_sha256").saveAsTable(index)
-    return rows, groups
+    return rows, judged
 
 
 def find_copies(docs: DataFrame, index: str, carry: list[str], buckets: int = 64) -> DataFrame:

@@ -5,6 +5,7 @@ They cut the lineage: a lost executor costs its own tasks, never a recomputation
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from monthly_lake.sources.landing import filesystem
 
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; where it is unset, one inside the warehouse, which driver
     and executors share as well. Checkpoints go there too."""
@@ -27,24 +29,34 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-class StagedTables:
-    """The tables staged while this is active (``with``), to be removed once what was built on them is saved."""
+class _Active(threading.local):
+    """What notes the staged tables of each thread."""
+
+    def __init__(self):
+        self.tables: list[StagedTables] = []
+
+
+class StagedTables(threading.local):
+    """The tables staged while this is active (``with``), to be removed once what was built on them is saved.
+
+    Each thread has its own, so jobs side by side never remove one another's.
+    """
 
-    _active: list[StagedTables] = []
+    _active = _Active()
 
     def __init__(self):
         self._paths: list[str] = []
 
     def __enter__(self) -> StagedTables:
-        self._active.append(self)
+        self._active.tables.append(self)
         return self
 
     def __exit__(self, *_) -> None:
-        self._active.remove(self)
+        self._active.tables.remove(self)
 
     @classmethod
     def note(cls, path: str) -> None:
-        for tables in cls._active:
+        for tables in cls._active.tables:
             tables._paths.append(path)
 
     def remove(self) -> None:
