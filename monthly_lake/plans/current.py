@@ -21,10 +21,20 @@ def with_parsed_money(df: DataFrame, columns=MONEY_COLUMNS) -> DataFrame:
     return df.withColumns({c: parse_decimal_comma(c) for c in columns})
 
 
-def current_payroll(store: LineStore) -> DataFrame:
-    """Distinct current payroll lines with a cpf, amounts parsed; ``period`` is the release's period."""
+def current_payroll(store: LineStore, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct current payroll lines with a cpf, amounts parsed; ``period`` is the release's period.
+
+    With ``columns``, only those are carried, one row for each distinct whole line.
+    """
     lines = store.payroll.where(F.col("cpf").isNotNull())
-    return with_parsed_money(current_lines(lines, store.releases, distinct=True))
+    found = current_lines(lines, store.releases, columns=columns)
+    return with_parsed_money(found, [c for c in MONEY_COLUMNS if c in found.columns])
+
+
+def paid_persons(store: LineStore) -> DataFrame:
+    """``period, id_servidor_portal`` of the persons on current payroll lines with a cpf, each once."""
+    lines = store.payroll.where(F.col("cpf").isNotNull() & F.col("id_servidor_portal").isNotNull())
+    return current_lines(lines, store.releases, distinct=False, columns=["id_servidor_portal"]).distinct()
 
 
 def current_register(store: LineStore, release_ids: Sequence[int] | None = None) -> DataFrame:

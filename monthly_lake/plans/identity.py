@@ -1,9 +1,7 @@
 """Person identity: name variants and transitive grouping of person ids.
 
 Ids are linked when some line of each carries the same (cleaned cpf, normalized name). Groups are the
-connected components of that relation, found by iterative min-label propagation over the bipartite
-id-key graph. Each round is two partial-aggregated joins; the labels are checkpointed to the cluster's
-checkpoint folder every round so lineage stays short, and the loop runs until no label changes.
+connected components of that relation, found in a number of rounds that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -12,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthly_lake.functions.text import digits_only, normalize_name
+from monthly_lake.operators.graph import connected_components
 from monthly_lake.plans.sqlparts import CURRENT_RELEASES_CTE
-from monthly_lake.session import checkpoint_dir
 from monthly_lake.sources.lines import LineStore, current_lines
 
 LINE_TABLES = ("register_lines", "remark_lines", "payroll_lines")
@@ -65,27 +63,14 @@ raw AS (SELECT id_servidor_portal, count(DISTINCT nome) AS n_raw FROM named GROU
 SELECT id_servidor_portal, n_raw, n_normalized, canonical FROM raw JOIN best USING (id_servidor_portal) WHERE n_raw > 1"""
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
-    """Components of the bipartite graph ``edges(node, key)``: (node, group_id = least node of its component).
+def linked_by_key(members: DataFrame) -> DataFrame:
+    """``node, component`` of nodes that share a key with one another, directly or over others, from ``node, key`` rows.
 
-    Min-label propagation: a key takes the least label of its nodes, a node the least label of its keys,
-    until no label changes. Exact, with no cap on rounds; the number of rounds follows the component diameter.
+    Each node is linked to the least one of its key, so a key that very many share has no more links than nodes.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.select(node, key).distinct().checkpoint(eager=True)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    while True:
-        key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("new"))
-        nxt = labels.join(proposed, node, "left").select(
-            node, F.least("label", F.coalesce("new", "label")).alias("label"), (F.col("new") < F.col("label")).alias("_chg")
-        )
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where(F.col("_chg")).limit(1).count()
-        labels = nxt.select(node, "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "group_id")
+    members = members.select("node", "key").distinct()
+    least = members.groupBy("key").agg(F.min("node").alias("least"))
+    return connected_components(members.join(least, "key"), "node", "least")
 
 
 def identity_resolution(spark: SparkSession, source: str) -> DataFrame:
@@ -96,7 +81,7 @@ def identity_resolution(spark: SparkSession, source: str) -> DataFrame:
         F.col("id_servidor_portal").alias("node"),
         F.concat_ws("\u0001", "_clean", normalize_name("nome")).alias("key"),
     )
-    groups = connected_components(edges)
+    groups = linked_by_key(edges).withColumnRenamed("component", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select(
         F.col("node").alias("id_servidor_portal"), "group_id", "group_size"

@@ -9,10 +9,9 @@ from pyspark.sql.window import Window
 
 from monthly_lake.functions.money import parse_decimal_comma
 from monthly_lake.plans.payroll import GROSS
-from monthly_lake.plans.people import line_digest
 from monthly_lake.plans.sqlparts import PAYROLL_COLUMNS, money_sql
 from monthly_lake.session import broadcast_if_small
-from monthly_lake.sources.lines import MAX_RELEASES, LineStore, real_releases
+from monthly_lake.sources.lines import MAX_RELEASES, LineStore, line_digest, real_releases
 from monthly_lake.specs import PAYROLL
 
 

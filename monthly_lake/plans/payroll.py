@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 from pyspark.sql.window import Window
 
-from monthly_lake.plans.current import current_payroll, current_register
+from monthly_lake.plans.current import current_payroll, current_register, paid_persons
 from monthly_lake.plans.sqlparts import CURRENT_PAYROLL_CTE
 from monthly_lake.session import broadcast_if_small
 from monthly_lake.sources.lines import LINEAGE, MAX_RELEASES, LineStore, real_releases
 from monthly_lake.specs import CURRENCIES, MEASURES, MONEY_COLUMNS
 
+PERSON = "id_servidor_portal"
 GROSS = "remuneracao_basica_bruta_brl"
 NET = "remuneracao_apos_deducoes_obrigatorias_brl"
 
@@ -31,7 +32,7 @@ def _dec(c, p: int, s: int = 2):
 
 def payroll_totals_by_period(spark: SparkSession, source: str) -> DataFrame:
     """Lines, persons, gross and net pay and the two main deductions per period."""
-    pay = current_payroll(LineStore(spark, source))
+    pay = current_payroll(LineStore(spark, source), [PERSON, GROSS, NET, "irrf_brl", "pss_rpgs_brl"])
     return pay.groupBy("period").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("id_servidor_portal").alias("n_persons"),
@@ -58,7 +59,7 @@ def payroll_with_organ(store: LineStore) -> DataFrame:
     Lines without a register row get organ NULL. The register side is first reduced to distinct
     (period, id, organ), so two rows of one person in one organ never double a line.
     """
-    pay = current_payroll(store)
+    pay = current_payroll(store, [PERSON, GROSS])
     organs = current_register(store).select("period", "id_servidor_portal", "codigo_org_lotacao").distinct()
     return pay.join(organs, ["period", "id_servidor_portal"], "left")
 
@@ -72,7 +73,7 @@ def payroll_by_organ(spark: SparkSession, source: str) -> DataFrame:
     joins no organ and counts no person.
     """
     store = LineStore(spark, source)
-    per_person = current_payroll(store).groupBy("period", "id_servidor_portal").agg(
+    per_person = current_payroll(store, [PERSON, GROSS, NET]).groupBy("period", "id_servidor_portal").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum(GROSS).alias("_gross"), F.sum(NET).alias("_net")
     )
     organs = current_register(store).select("period", "id_servidor_portal", "codigo_org_lotacao").distinct()
@@ -125,7 +126,7 @@ def gross_quantiles_by_organ(spark: SparkSession, source: str, accuracy: int = 1
 
 def distinct_persons_approx(spark: SparkSession, source: str, rsd: float = 0.01) -> DataFrame:
     """Exact line count and a HyperLogLog++ estimate of distinct persons paid per period."""
-    pay = current_payroll(LineStore(spark, source))
+    pay = current_payroll(LineStore(spark, source), [PERSON])
     return pay.groupBy("period").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.approx_count_distinct("id_servidor_portal", rsd).cast("double").alias("n_persons_est"),
@@ -138,13 +139,7 @@ def distinct_persons_approx(spark: SparkSession, source: str, rsd: float = 0.01)
 def register_payroll_orphans(spark: SparkSession, source: str) -> DataFrame:
     """Persons in a month's payroll but not its register (payroll_only), or the reverse (register_only)."""
     store = LineStore(spark, source)
-    pay = (
-        current_payroll(store)
-        .where(F.col("id_servidor_portal").isNotNull())
-        .select("period", "id_servidor_portal")
-        .distinct()
-        .withColumn("_p", F.lit(True))
-    )
+    pay = paid_persons(store).withColumn("_p", F.lit(True))
     reg = (
         current_register(store)
         .where(F.col("cpf").isNotNull())
@@ -196,7 +191,7 @@ NET_SUBTRACTS = (
 
 def deductions_rule_check(spark: SparkSession, source: str) -> DataFrame:
     """Lines whose published net pay differs from gross items minus mandatory deductions."""
-    pay = current_payroll(LineStore(spark, source))
+    pay = current_payroll(LineStore(spark, source), [PERSON, *NET_ADDS, *NET_SUBTRACTS, NET])
     needed = NET_ADDS + NET_SUBTRACTS + (NET,)
     pay = pay.where(F.least(*[F.col(c).isNotNull() for c in needed]))
     expected = sum((F.col(c) for c in NET_ADDS[1:]), F.col(NET_ADDS[0]))
@@ -222,7 +217,7 @@ FROM x WHERE expected <> published"""
 
 def implied_usd_rate_by_period(spark: SparkSession, source: str) -> DataFrame:
     """Reais-per-dollar rate implied by the paired gross amounts of each period."""
-    pay = current_payroll(LineStore(spark, source))
+    pay = current_payroll(LineStore(spark, source), [GROSS, "remuneracao_basica_bruta_usd"])
     usd = "remuneracao_basica_bruta_usd"
     pairs = pay.where(F.col(GROSS).isNotNull() & F.col(usd).isNotNull() & (F.col(usd) != 0))
     return pairs.groupBy("period").agg(
@@ -248,7 +243,7 @@ def top_earners_per_period(spark: SparkSession, source: str, k: int = 10) -> Dat
     The rank filter lets Spark insert a partial per-task top-k (WindowGroupLimit) before the shuffle, so each
     task ships at most ``k`` rows per period instead of the whole month.
     """
-    pay = current_payroll(LineStore(spark, source)).where(F.col(GROSS).isNotNull())
+    pay = current_payroll(LineStore(spark, source), [PERSON, "ano", "mes", GROSS]).where(F.col(GROSS).isNotNull())
     w = Window.partitionBy("period").orderBy(
         F.col(GROSS).desc(),
         F.col("id_servidor_portal").asc_nulls_first(),
@@ -274,7 +269,7 @@ SELECT period, rank::INTEGER AS rank, id_servidor_portal, gross_brl FROM ranked
 
 def gross_per_person_month(store: LineStore) -> DataFrame:
     """Gross pay per (period, person): the sum of the person's line amounts, NULL when all are NULL."""
-    pay = current_payroll(store).where(F.col("id_servidor_portal").isNotNull())
+    pay = current_payroll(store, [PERSON, GROSS]).where(F.col("id_servidor_portal").isNotNull())
     return pay.groupBy("period", "id_servidor_portal").agg(F.sum(GROSS).alias("gross"))
 
 
@@ -330,7 +325,7 @@ FROM g"""
 
 def ceiling_cut_summary(spark: SparkSession, source: str) -> DataFrame:
     """Persons cut by the pay ceiling per month and the total cut (a negative amount)."""
-    pay = current_payroll(LineStore(spark, source))
+    pay = current_payroll(LineStore(spark, source), [PERSON, "abate_teto_brl", "abate_teto_gratificacao_natalina_brl"])
     a, b = "abate_teto_brl", "abate_teto_gratificacao_natalina_brl"
     is_cut = (F.col(a) < 0) | (F.col(b) < 0)
     cut_id = F.when(is_cut, F.col("id_servidor_portal"))

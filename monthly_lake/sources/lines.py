@@ -9,7 +9,9 @@ A period's *current* content is its highest revision that is a real archive (HTT
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -50,19 +52,28 @@ def release_periods(releases: DataFrame) -> DataFrame:
     return broadcast_if_small(releases.select("release_id", "period"), MAX_RELEASES)
 
 
-def current_lines(lines: DataFrame, releases: DataFrame, distinct: bool = True) -> DataFrame:
+def line_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a line's fields, which tells repeated lines without keeping them; NULL differs from empty text."""
+    return F.sha2(F.concat_ws("\x1f", *[F.coalesce(F.col(c), F.lit("\x00")) for c in columns]), 256)
+
+
+def current_lines(
+    lines: DataFrame, releases: DataFrame, distinct: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Rows of each period's current release with ``period`` added; exact repeats once when ``distinct``.
 
     Distinctness compares the file's data columns and the period, ignoring lineage, so a line repeated in
-    one file counts once.
+    one file counts once. With ``columns``, only those are returned, and only they and a digest of the line are shuffled.
     """
     data_cols = [c for c in lines.columns if c not in LINEAGE]
     joined = lines.join(current_releases(releases), "release_id")
     if distinct:
         # Duplicates are found by hashing whole rows, which spreads any hot person or NULL id evenly; a
         # shuffle keyed by person would put all of one hot key's rows into one task.
-        return joined.select("period", *data_cols).dropDuplicates()
-    return joined.select("period", *lines.columns)
+        if columns is None:
+            return joined.select("period", *data_cols).dropDuplicates()
+        return joined.select("period", *columns, line_digest(data_cols).alias("_line")).dropDuplicates().drop("_line")
+    return joined.select("period", *(columns or lines.columns))
 
 
 def current_file_lines(lines: DataFrame, releases: DataFrame) -> DataFrame:

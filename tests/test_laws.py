@@ -60,7 +60,7 @@ def test_components_of_a_long_chain(spark):
     edges = [(names[i], f"k{i}") for i in range(39)] + [(names[i + 1], f"k{i}") for i in range(39)]
     edges.append(("z1", "solo"))
     df = spark.createDataFrame(list(reversed(edges)), "node string, key string")
-    got = {r[0]: r[1] for r in identity.connected_components(df).collect()}
+    got = {r[0]: r[1] for r in identity.linked_by_key(df).collect()}
     assert got == {**{n: "n000" for n in names}, "z1": "z1"}
 
 
