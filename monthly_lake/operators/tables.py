@@ -144,6 +144,15 @@ def key_range_read(spark: SparkSession, table: str, key: str, lo: str, hi: str)
     return spark.table(table).where((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows that one table holds more often than the other, with ``surplus``: by how many (below 0 if fewer).
+
+    Columns are matched by name and NULLs are equal. Both tables are grouped together, in one shuffle.
+    """
+    counted = one.withColumn("surplus", F.lit(1)).unionByName(other.withColumn("surplus", F.lit(-1)))
+    return counted.groupBy(*[F.col(f"`{c}`") for c in one.columns]).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
 def touched_partitions(
     spark: SparkSession, table: str, new_rows: DataFrame, files: DataFrame, partition_by: Sequence[str] = ("ano", "mes")
 ) -> list[tuple]:
