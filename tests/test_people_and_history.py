@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from monthly_lake.operators.stats import exact_medians
 from monthly_lake.plans.known import payroll_as_known
 from monthly_lake.plans.outliers import pay_outliers_by_position
+from monthly_lake.plans.pay_changes import payroll_change_breakdown
 from monthly_lake.plans.people import person_month_table, persons_in_ranges, renew_person_sketches, store_person_sketches
 from monthly_lake.sources.lines import LineStore, current_lines
 from monthly_lake.specs import LINE_TABLE, SPECS
@@ -88,6 +89,25 @@ def test_totals_as_known_after_each_publication(spark, write_store):
     ]
 
 
+def test_parts_of_a_change_in_an_organs_payroll(spark, write_store):
+    def member(person, organ):
+        return {"id_servidor_portal": person, "codigo_org_lotacao": organ}
+
+    source = write_store({
+        "register": [
+            *[(4, "202301_Cadastro.csv", member(*m)) for m in ["aX", "aY", "bX", "cX", ("d", None)]],
+            *[(5, "202302_Cadastro.csv", member(*m)) for m in ["aX", "bY", "eX", "eX"]],
+        ],
+        "payroll": [
+            *[(4, "p", pay(*p)) for p in [("a", "10,00"), ("b", "20,00"), ("c", "5,00"), ("d", "1,00"), (None, "7,00")]],
+            *[(5, "p", pay(*p, "02")) for p in [("a", "12,00"), ("b", "21,00"), ("d", "?"), ("e", "3,00")]],
+        ],
+    })
+    # For each organ: before, joined, moved in, changed, moved out, left and now.
+    found = {r.codigo_org_lotacao: [int(x) for x in r[3:]] for r in payroll_change_breakdown(spark, source).collect()}
+    assert found == {"X": [35, 3, 0, 2, -20, -5, 15], "Y": [10, 0, 21, 0, -10, 0, 21], None: [1, 0, 0, -1, 0, 0, 0]}
+
+
 def test_outliers_among_persons_of_one_position(spark, write_store):
     amounts = {"a": "100,00", "b": "101,00", "c": "103,00", "d": "99,00", "e": "500,00", "f": "112,00"}
     people = [{"id_servidor_portal": person, "descricao_cargo": "CLERK"} for person in amounts]
