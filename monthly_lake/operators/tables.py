@@ -91,7 +91,7 @@ def _properties(spark: SparkSession, db: str, name: str) -> dict[str, str]:
 
 
 def _publish(spark, db, name, schema, partition_by, format, folder, unchanged=()) -> DataFrame:
-    """Build the version at ``folder``, with ``unchanged`` (partition spec, folder) pairs of the version before
+    """Build the version at ``folder``, with ``unchanged`` (partition values, folder) pairs of the version before
     it, and then show it under the table's name: the one step that readers notice."""
     before = _properties(spark, db, name)
     version = f"{name}__v{uuid.uuid4().hex}"
@@ -102,7 +102,7 @@ def _publish(spark, db, name, schema, partition_by, format, folder, unchanged=()
     if partition_by:
         spark.sql(f"ALTER TABLE `{db}`.`{version}` RECOVER PARTITIONS")
     for i in range(0, len(unchanged), PARTITIONS_PER_CALL):
-        added = " ".join(f"PARTITION ({spec}) LOCATION '{path}'" for spec, path in unchanged[i : i + PARTITIONS_PER_CALL])
+        added = " ".join(f"PARTITION ({_partition_spec(partition_by, values)}) LOCATION '{path}'" for values, path in unchanged[i : i + PARTITIONS_PER_CALL])
         spark.sql(f"ALTER TABLE `{db}`.`{version}` ADD {added}")
     notes = {"lake.version": version, "lake.format": format, "lake.before": before.get("lake.version", "")}
     properties = ", ".join(f"'{k}' = '{v}'" for k, v in notes.items())
@@ -224,15 +224,25 @@ def overwrite_partitions(
     return _publish(spark, db, name, schema, partition_by, notes["lake.format"], folder, unchanged)
 
 
-def _partition_folders(spark: SparkSession, db: str, version: str, leave_out: set[tuple]) -> list[tuple[str, str]]:
-    """(partition spec, folder) of each partition of a version but those to leave out, from the catalog alone."""
+def partition_folders(spark: SparkSession, table: str) -> dict[tuple, str]:
+    """The folder of each partition of ``table``, by the partition's values. Each write gives a partition a new folder."""
+    db, name = _split(table)
+    folders = _partition_folders(spark, db, _properties(spark, db, name)["lake.version"])
+    return {tuple(None if v == NULL_PARTITION else v for v in values): folder for values, folder in folders}
+
+
+def _partition_spec(columns: Sequence[str], values: Sequence[str]) -> str:
+    return ", ".join("`{}` = '{}'".format(c, v.replace("'", "\\'")) for c, v in zip(columns, values))
+
+
+def _partition_folders(spark: SparkSession, db: str, version: str, leave_out: set[tuple] = frozenset()) -> list[tuple[tuple, str]]:
+    """(partition values, folder) of each partition of a version but those to leave out, from the catalog alone."""
     found = []
     for (path,) in spark.sql(f"SHOW PARTITIONS `{db}`.`{version}`").collect():
-        pairs = [tuple(unquote(x) for x in part.split("=", 1)) for part in path.split("/")]
-        values = tuple(NULL_PARTITION if v == "null" else v for _, v in pairs)
+        columns, values = zip(*[[unquote(x) for x in part.split("=", 1)] for part in path.split("/")])
+        values = tuple(NULL_PARTITION if v == "null" else v for v in values)
         if values in leave_out:
             continue
-        spec = ", ".join("`{}` = '{}'".format(c, v.replace("'", "\\'")) for (c, _), v in zip(pairs, values))
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{version}` PARTITION ({spec})").collect()
-        found.append((spec, next(r[1] for r in details if r[0] == "Location")))
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{version}` PARTITION ({_partition_spec(columns, values)})").collect()
+        found.append((values, next(r[1] for r in details if r[0] == "Location")))
     return found
