@@ -69,13 +69,14 @@ class LandingFile:
     """A text file written under a temporary name, and renamed into place when it is closed.
 
     A note on it holds its size and whether a quoted value runs over a line, so that loads know, without reading it,
-    whether it can be split.
+    whether it can be split. ``lines`` counts the lines written; a line break within a quoted value starts no new one.
     """
 
     def __init__(self, fs, path: str):
         fs.create_dir(path.rpartition("/")[0], recursive=True)
         self._fs, self._path, self._out = fs, path, fs.open_output_stream(_temp_name(path))
         self._quoted, self._line_breaks, self._size = False, False, 0
+        self._breaks, self._ended = 0, True
 
     def write(self, text: str) -> None:
         data = text.encode("utf-8")
@@ -84,8 +85,14 @@ class LandingFile:
         between = data.split(b'"')
         quoted = between[1 - self._quoted :: 2]  # a doubled quote leaves and enters a value again
         self._line_breaks = self._line_breaks or any(b"\n" in part for part in quoted)
+        self._breaks += sum(part.count(b"\n") for part in between[self._quoted :: 2])
+        self._ended = data.endswith(b"\n") if data else self._ended
         self._quoted ^= len(between) % 2 == 0
 
+    @property
+    def lines(self) -> int:
+        return self._breaks + (not self._ended)
+
     def close(self) -> None:
         self._out.close()
         note_path = _note_name(self._path)
