@@ -18,7 +18,7 @@ from monthly_lake.operators.tables import write_partitioned_table, write_table
 from monthly_lake.operators.transforms import derive_columns, drop_null_keys
 from monthly_lake.plans.sqlparts import digits_sql, money_sql
 from monthly_lake.session import checkpoint_dir
-from monthly_lake.sources.lines import LineStore, release_periods
+from monthly_lake.sources.lines import LINEAGE, LineStore, release_periods
 from monthly_lake.specs import MONEY_COLUMNS, PAYROLL
 
 LINE_TABLES = ("register_lines", "remark_lines", "payroll_lines")
@@ -92,9 +92,15 @@ WHERE (ano || mes) IS DISTINCT FROM r.period GROUP BY ALL"""
 
 
 def dedup_exact_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Lines, distinct lines and exact repeats of each published register file (NULLs compare equal)."""
+    """Lines, distinct lines and exact repeats of each published register file (NULLs compare equal).
+
+    Lines are told apart by a digest, so that a task holds 32 bytes of each different line. Every field goes into it with its
+    length, or as a mark if it is NULL, so different lines never give the same text.
+    """
     reg = LineStore(spark, source).register
-    groups = reg.groupBy(*reg.columns).agg(F.count(F.lit(1)).alias("_n"))
+    fields = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in reg.columns if c not in LINEAGE]
+    line = F.unhex(F.sha2(F.concat(*fields), 256)).alias("_line")
+    groups = reg.groupBy(*LINEAGE, line).agg(F.count(F.lit(1)).alias("_n"))
     return (
         groups.groupBy("release_id", "file_name")
         .agg(F.sum("_n").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct"))
