@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
+from itertools import accumulate
 from math import inf, log
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: How pieces write a space.
@@ -17,6 +18,8 @@ SPACE = "▁"
 #: Different words whose segmentations a task remembers, and that it segments at a time.
 WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 50_000
+#: Different words whose next best segmentations a task remembers.
+CHOICES_KEPT = 50_000
 #: Texts whose new words are segmented together.
 TEXTS_AT_ONCE = 512
 #: Bits of a character's code in a key of the piece tree.
@@ -26,6 +29,9 @@ CODE_BITS = 21
 #: A word's cheapest segmentation: its ids, its cost, and how much more the next one costs.
 Best = tuple[bytes, float, float]
 
+#: A place in a text's ids, how many ids leave it, and those that take their place.
+Change = tuple[int, int, bytes]
+
 
 class PieceModel:
     """The pieces of a model file, with costs: negative log probabilities.
@@ -54,6 +60,7 @@ class PieceModel:
         self.spelled |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
         self._grow_tree()
         self._known: dict[str, Best] = {}
+        self._choices = lru_cache(CHOICES_KEPT)(self._other_choices)
 
     def _grow_tree(self) -> None:
         """The pieces' characters as a tree: sorted keys (node, character), and each key's next node and piece."""
@@ -182,13 +189,19 @@ class PieceModel:
             some = new[start : start + WORDS_AT_ONCE]
             self._known.update(zip(some, self.viterbi([" " + word for word in some]), strict=True))
 
-    def encode(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
-        """The ``n`` cheapest segmentations (cost, ids) of a whole text; that of an empty text has no ids.
+    def _other_choices(self, word: str, best: bytes, n: int) -> list[tuple[float, bytes]]:
+        """The next ``n`` segmentations of ``word`` after ``best``: how much more they cost, and their ids."""
+        ways = [(cost, np.array(ids, "<i4").tobytes()) for cost, ids in self.segment(" " + word, n + 1)]
+        return [(max(0.0, cost - ways[0][0]), ids) for cost, ids in ways if ids != best][:n]
+
+    def encode(self, text: str, n: int) -> tuple[np.ndarray, float, list[tuple[float, list[Change]]]]:
+        """The cheapest segmentation of a whole text (ids, cost) and the next ones, ``n`` in all; an empty text has no ids.
 
-        Words are independent, so the next best texts change only words whose second choice costs least more.
+        Words are independent, so the next best texts change only words whose second choice costs least more. They are
+        given by their cost and those changes, the last place first.
         """
         if not text:
-            return [(0.0, np.zeros(0, np.int32))]
+            return np.zeros(0, np.int32), 0.0, []
         words = self.words(text)
         try:
             ways = [self._known[word] for word in words]
@@ -199,20 +212,15 @@ class PieceModel:
         cost, texts = sum(costs), [(0.0, ())]
         for gap, k in nsmallest(n - 1, zip(gaps, range(len(gaps)), strict=True)):
             if gap < inf:
-                choices = self.segment(" " + words[k], n)
-                more = [
-                    (extra + other - choices[0][0], changes + ((k, changed),) * (c > 0))
-                    for extra, changes in texts
-                    for c, (other, changed) in enumerate(choices)
-                ]
-                texts = nsmallest(n, more)
-        found = []
-        for extra, changes in texts:
-            other = list(ids) if changes else ids
-            for k, changed in changes:
-                other[k] = np.array(changed, "<i4").tobytes()
-            found.append((cost + extra, np.frombuffer(b"".join(other), "<i4")))
-        return found
+                choices = self._choices(words[k], ids[k], n - 1)
+                more = [(extra + other, (*changes, (k, changed))) for extra, changes in texts for other, changed in choices]
+                texts = nsmallest(n, texts + more)
+        places = [0, *accumulate(map(len, ids))]
+        others = [
+            (cost + extra, [(places[k] // 4, len(ids[k]) // 4, changed) for k, changed in sorted(changes, reverse=True)])
+            for extra, changes in texts[1:]
+        ]
+        return np.frombuffer(b"".join(ids), "<i4"), cost, others
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of which ``ids`` are a segmentation."""
@@ -224,20 +232,36 @@ def load_pieces(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))
+def _lists(sizes: list[int], values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
+
+
+def _id_lists(arrays: list[np.ndarray]) -> pa.Array:
+    return _lists([*map(len, arrays)], pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))
+
+
+def _changed(ids: Column, changes: Column) -> Column:
+    """``ids`` after the changes, which come with the last place first."""
+    return F.aggregate(
+        changes, ids,
+        lambda now, c: F.concat(F.slice(now, F.lit(1), c["at"]), c["ids"], F.slice(now, c["at"] + c["dropped"] + 1, F.size(now))),
+    )
 
 
 def encode_texts(docs: DataFrame, model_path: str, ways: int = 2) -> DataFrame:
     """``docs`` with the struct column ``pieces`` (replacing one of that name): its texts as ids of the model's pieces.
 
     The fields are ``ids`` and ``cost``, the most probable segmentation and its negative log probability; ``others``,
-    the next best ones, up to ``ways`` in all; and ``round_trip``, whether decoding ``ids`` gives the text again. NULL
-    counts as empty text, which has no ids and costs 0. ``model_path`` must be readable on every machine.
+    the next best ones, up to ``ways`` in all; ``round_trip``, whether decoding ``ids`` gives the text again; and
+    ``next_best``, the same as ``others`` in little space: each one's cost and its changes to ``ids`` (from place ``at``,
+    counted from 0, ``dropped`` ids give way to others), to be made in their order. NULL counts as empty text, which has
+    no ids and costs 0. ``model_path`` must be readable on every machine.
     """
 
-    @F.arrow_udf("struct<ids:array<int>,cost:double,others:array<struct<cost:double,ids:array<int>>>,round_trip:boolean>")
+    @F.arrow_udf(
+        "struct<ids:array<int>,cost:double,round_trip:boolean,"
+        "next_best:array<struct<cost:double,changes:array<struct<at:int,dropped:int,ids:array<int>>>>>>"
+    )
     def encoded(texts: pa.Array) -> pa.Array:
         model = load_pieces(model_path)
         found, same = [], []
@@ -246,16 +270,28 @@ def encode_texts(docs: DataFrame, model_path: str, ways: int = 2) -> DataFrame:
             model.learn({word for text in some if text for word in model.words(text)})
             for text in some:
                 found.append(model.encode(text, ways))
-                same.append(model.decode(found[-1][0][1]) == text)
-        others = [way for each in found for way in each[1:]]
-        ends = np.cumsum([0, *(len(each) - 1 for each in found)])
-        other = pa.StructArray.from_arrays([pa.array([c for c, _ in others], pa.float64()), _lists([i for _, i in others])], names=["cost", "ids"])
+                same.append(model.decode(found[-1][0]) == text)
+        others = [way for _, _, more in found for way in more]
+        changes = [change for _, some in others for change in some]
+        change = pa.StructArray.from_arrays(
+            [
+                pa.array([at for at, _, _ in changes], pa.int32()),
+                pa.array([dropped for _, dropped, _ in changes], pa.int32()),
+                _id_lists([np.frombuffer(ids, "<i4") for _, _, ids in changes]),
+            ],
+            names=["at", "dropped", "ids"],
+        )
+        other = pa.StructArray.from_arrays(
+            [pa.array([cost for cost, _ in others], pa.float64()), _lists([len(some) for _, some in others], change)], names=["cost", "changes"]
+        )
         columns = [
-            _lists([each[0][1] for each in found]),
-            pa.array([each[0][0] for each in found], pa.float64()),
-            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), other),
+            _id_lists([ids for ids, _, _ in found]),
+            pa.array([cost for _, cost, _ in found], pa.float64()),
             pa.array(same, pa.bool_()),
+            _lists([len(more) for _, _, more in found], other),
         ]
-        return pa.StructArray.from_arrays(columns, names=["ids", "cost", "others", "round_trip"])
+        return pa.StructArray.from_arrays(columns, names=["ids", "cost", "round_trip", "next_best"])
 
-    return docs.withColumn("pieces", encoded(docs["text"]))
+    pieces = F.col("pieces")
+    others = F.transform(pieces["next_best"], lambda way: F.struct(way["cost"], _changed(pieces["ids"], way["changes"]).alias("ids")))
+    return docs.withColumn("pieces", encoded(docs["text"])).withColumn("pieces", pieces.withField("others", others))

@@ -102,12 +102,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The best segmentation of every document into pieces, and how probable that and the next best one are."""
-    docs = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model"))
+    """The five best segmentations of every document into pieces and their costs, the next best ones as changes to the best."""
+    docs = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model"), ways=5)
     pieces = F.col("pieces")
     return docs.select(
         "doc_id", F.size(pieces["ids"]).alias("n_tokens"), pieces["ids"].alias("ids"), pieces["cost"].alias("cost"),
-        F.get(pieces["others"], 0)["cost"].alias("next_cost"), pieces["round_trip"].alias("round_trip"),
+        F.get(pieces["next_best"], 0)["cost"].alias("next_cost"), pieces["round_trip"].alias("round_trip"),
+        pieces["next_best"].alias("next_best"),
     )
 
 

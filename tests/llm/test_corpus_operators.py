@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from monthly_lake.llm import embedding_dedup, hidden_markov, mixing, pieces, quality, simhash, token_files, tokens, url_filter
 from monthly_lake.llm.exact_dedup import find_copies, without_copies
 from monthly_lake.llm.line_dedup import drop_repeated_lines
-from monthly_lake.llm.queries import LANGUAGE_TARGETS, language_mix, tokenizer_file
+from monthly_lake.llm.queries import LANGUAGE_TARGETS, document_pieces, language_mix, tokenizer_file
 
 DOCS = "doc_id long, text string, row string, kept string, score string"
 LONG = " ".join(f"word{n % 977}x{n % 31}" for n in range(40_000))
@@ -232,6 +232,31 @@ def test_pieces_come_in_order_of_cost_and_decode(spark, docs, nothing):
     assert pieces.encode_texts(nothing, tokenizer_file("piece_bpe_32k.model")).count() == 0
 
 
+def test_next_best_segmentations_of_whole_texts(spark, tmp_path):
+    model = pieces.load_pieces(tokenizer_file("piece_bpe_32k.model"))
+
+    def every(text):
+        ways = [(0.0, ())] if not text else []
+        for size in range(1, len(text) + 1):
+            if text[:size] in model.pieces:
+                i, cost = model.pieces[text[:size]]
+                ways += [(cost + c, (i, *ids)) for c, ids in every(text[size:])]
+        return ways
+
+    texts = ["the cat sat", "so it is so", "a  b", "x", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for row in document_pieces(spark, str(tmp_path)).collect():
+        best = sorted(every(" " + texts[row.doc_id]))[:5] if texts[row.doc_id] else [(0.0, ())]
+        assert [round(c, 6) for c in (row.cost, *(way.cost for way in row.next_best))] == [round(c, 6) for c, _ in best]
+    table = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for row in pieces.encode_texts(table, tokenizer_file("piece_bpe_32k.model"), ways=5).collect():
+        ways = [(row.pieces.cost, row.pieces.ids), *((way.cost, way.ids) for way in row.pieces.others)]
+        assert len({tuple(ids) for _, ids in ways}) == len(ways)
+        if row.text:
+            costs = {i: cost for i, cost in model.pieces.values()}
+            assert all(isclose(sum(costs[i] for i in ids), cost) and model.decode(np.array(ids)) == row.text for cost, ids in ways)
+
+
 def test_token_files_return_what_was_written(tmp_path):
     random = np.random.default_rng(0)
     written = [(i or None, random.choice([3, 400, 2**32 - 1], size=n, p=[0.6, 0.37, 0.03]).astype("<u4")) for i, n in enumerate((0, 1, 255, 256, 257, 70_000, 0))]
