@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from monthly_lake.sources.landing import csv_field, csv_line
 from monthly_lake.sources.lines import current_file_lines
 
 
@@ -23,3 +24,20 @@ def test_lines_are_not_shuffled_to_find_their_files(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan
     assert got == [(1, "b.csv", "only", "202301"), (2, "a.csv", "new", "202301"), (2, "a.csv", "new", "202301"), (3, "a.csv", "", "202302")]
+
+
+def test_records_quote_exactly_the_values_that_need_it(spark):
+    # Made-up values: separators, quotes, line breaks, edge blanks, control characters, empty text and NULL.
+    values = ["a", "", None, "a;b", 'a"b', "a\nb", "a\r", " a", "a ", "\ta", "a\x0b", "\x0c", "a b", "a\x1fb", "\x1f a", "é ç"]
+    rows = [(one, other, "z") for one in values for other in values]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    each = F.concat_ws(";", *[csv_field(c) for c in df.columns])
+    got = df.select(csv_line(df.columns).alias("line"), each.alias("each")).collect()
+    assert len(got) == len(rows) and all(r.line == r.each for r in got)
+
+
+def test_values_are_searched_once_for_what_needs_quotes(spark):
+    columns = [f"c{i}" for i in range(30)]
+    df = spark.createDataFrame([tuple("a" for _ in columns)], ", ".join(f"{c} string" for c in columns))
+    plan = df.select(csv_line(columns).alias("line"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 1
