@@ -41,3 +41,9 @@ def test_values_are_searched_once_for_what_needs_quotes(spark):
     df = spark.createDataFrame([tuple("a" for _ in columns)], ", ".join(f"{c} string" for c in columns))
     plan = df.select(csv_line(columns).alias("line"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") <= 1
+
+
+def test_records_are_joined_once_unless_they_need_quotes(spark):
+    df = spark.createDataFrame([("a", "b")], "a string, b string")
+    plan = df.select(csv_line(df.columns).alias("line"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("array_join(") == 1 and plan.count("concat_ws(") == 1
